@@ -30,7 +30,7 @@ SIGHTING_COLUMNS = ["fetched_at", "tile_order", "pos", "id", "event_type", "subt
 MISSING, NOT_NUMBER, OUT_OF_RANGE = "missing", "not_number", "out_of_range"
 
 
-def _classify(responses: DataFrame) -> DataFrame:
+def classify(responses: DataFrame) -> DataFrame:
     """Add ``_v`` (parsed body), ``_alerts`` (array of variants), outcome, alerts."""
     v = F.try_parse_json(F.col("body"))
     alerts_member = J.member(v, "$.alerts")
@@ -56,7 +56,7 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
     The body is parsed before the copies are dropped, so the shuffle carries
     only the narrow outcome columns.
     """
-    return (_classify(responses)
+    return (classify(responses)
             .select("fetched_at", "tile_order", "http_status", "outcome", "alerts")
             .dropDuplicates(RESPONSE_KEY))
 
@@ -70,7 +70,7 @@ def sightings(responses: DataFrame) -> DataFrame:
     valid).  A response delivered twice yields its sightings twice; callers
     that emit sightings drop copies on the arrival key.
     """
-    ok = _classify(responses).where(F.col("outcome") == OK)
+    ok = classify(responses).where(F.col("outcome") == OK)
     exploded = ok.select("fetched_at", "tile_order",
                          F.posexplode("_alerts").alias("pos", "_a"))
     a = F.col("_a")
