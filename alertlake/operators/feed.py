@@ -176,13 +176,17 @@ def insert_outcomes(outcomes: DataFrame, sights: DataFrame, appended: DataFrame)
 
 
 def alert_lifetimes(valid: DataFrame) -> DataFrame:
-    """First and last cycle, cycles, sightings and sectors per non-null id."""
+    """First and last cycle, cycles, sightings and sectors per non-null id.
+
+    Sightings are counted by distinct arrival key, so a response delivered
+    twice does not count its alerts twice.
+    """
     return (valid.where(F.col("id").isNotNull())
             .groupBy("id")
             .agg(F.min("fetched_at").alias("first_seen"),
                  F.max("fetched_at").alias("last_seen"),
                  F.count_distinct("fetched_at").alias("cycles"),
-                 F.count("*").alias("sightings"),
+                 F.count_distinct(*ARRIVAL).alias("sightings"),
                  F.count_distinct("tile_order").alias("tiles")))
 
 
