@@ -30,24 +30,57 @@ SIGHTING_COLUMNS = ["fetched_at", "tile_order", "pos", "id", "event_type", "subt
 MISSING, NOT_NUMBER, OUT_OF_RANGE = "missing", "not_number", "out_of_range"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy parsing every core when the scan yields fewer partitions.
+
+    A landing of a few large files can come back as fewer input partitions
+    than there are cores, leaving JSON parsing to one or two tasks.  Only then
+    (so only for small inputs) are the rows redistributed and written to the
+    checkpoint folder; the lineage cut keeps later filters from being pushed
+    back into the single scan task.  A landing of many files is left as is.
+    """
+    from alertlake.session import cut_lineage
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
+        return cut_lineage(df.repartition(cores))
+    return df
+
+
+def _parsed(responses: DataFrame) -> DataFrame:
+    """Add ``_v`` (the parsed body), ``_am`` (its alerts member) and ``_alerts``
+    (the alerts array split from the text, null unless alerts is an array)."""
+    return (spread(responses)
+            .withColumn("_v", F.try_parse_json(F.col("body")))
+            .withColumn("_am", J.member(F.col("_v"), "$.alerts"))
+            .withColumn("_alerts", F.from_json(F.col("body"), "alerts ARRAY<VARIANT>")["alerts"]))
+
+
+def _status_ok():
+    return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+
+
 def classify(responses: DataFrame) -> DataFrame:
-    """Add ``_v`` (parsed body), ``_alerts`` (array of variants), outcome, alerts."""
-    v = F.try_parse_json(F.col("body"))
-    alerts_member = J.member(v, "$.alerts")
-    alerts_array = F.try_variant_get(v, "$.alerts", "array<variant>")
-    status_ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
-    bad_json = v.isNull() | ~J.starts_object(F.col("body"))
-    bad_alerts = alerts_member.isNotNull() & ~J.is_json_null(alerts_member) & alerts_array.isNull()
-    no_alerts = alerts_member.isNull() | J.is_json_null(alerts_member) | (F.size(alerts_array) == 0)
-    outcome = (F.when(~status_ok, F.lit(HTTP_ERROR))
+    """Add ``_alerts`` (array of variants), ``outcome`` and ``alerts``."""
+    am, arr = F.col("_am"), F.col("_alerts")
+    bad_json = F.col("_v").isNull() | ~J.starts_object(F.col("body"))
+    bad_alerts = am.isNotNull() & ~J.is_json_null(am) & arr.isNull()
+    no_alerts = am.isNull() | J.is_json_null(am) | (F.size(arr) == 0)
+    outcome = (F.when(~_status_ok(), F.lit(HTTP_ERROR))
                .when(bad_json | bad_alerts, F.lit(MALFORMED))
                .when(no_alerts, F.lit(EMPTY))
                .otherwise(F.lit(OK)))
-    return (responses
-            .withColumn("_alerts", alerts_array)
-            .withColumn("outcome", outcome)
+    return (_parsed(responses).withColumn("outcome", outcome)
             .withColumn("alerts", F.when(F.col("outcome") == OK, F.size("_alerts"))
-                        .otherwise(F.lit(0)).cast("int")))
+                        .otherwise(F.lit(0)).cast("int"))
+            .drop("_v", "_am"))
+
+
+def ok_responses(responses: DataFrame) -> DataFrame:
+    """Responses classified ok, stated so the filter parses the body once: a
+    valid JSON object whose alerts member splits into a non-empty array."""
+    ok = (_status_ok() & J.starts_object(F.col("body")) & F.col("_v").isNotNull()
+          & F.coalesce(F.size(F.col("_alerts")) > 0, F.lit(False)))
+    return _parsed(responses).where(ok).drop("_v", "_am")
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -70,15 +103,18 @@ def sightings(responses: DataFrame) -> DataFrame:
     valid).  A response delivered twice yields its sightings twice; callers
     that emit sightings drop copies on the arrival key.
     """
-    ok = classify(responses).where(F.col("outcome") == OK)
-    exploded = ok.select("fetched_at", "tile_order",
-                         F.posexplode("_alerts").alias("pos", "_a"))
-    a = F.col("_a")
-    x, y = J.member(a, "$.location.x"), J.member(a, "$.location.y")
-    lon, lat = J.number_member(a, "$.location.x"), J.number_member(a, "$.location.y")
-    raw = F.to_json(a)
-    is_object = J.starts_object(raw)
-    missing = (~is_object | x.isNull() | y.isNull() | J.is_json_null(x) | J.is_json_null(y))
+    # Splitting the alerts array straight from the text is much cheaper than
+    # casting the parsed body to an array of variants.
+    exploded = (ok_responses(responses)
+                .select("fetched_at", "tile_order", F.posexplode("_alerts").alias("pos", "_a"))
+                .withColumn("raw_data", F.to_json(F.col("_a")))
+                .withColumn("_x", J.member(F.col("_a"), "$.location.x"))
+                .withColumn("_y", J.member(F.col("_a"), "$.location.y")))
+    a, x, y = F.col("_a"), F.col("_x"), F.col("_y")
+    lon = F.when(J.is_number(x), F.variant_get(x, "$", "double"))
+    lat = F.when(J.is_number(y), F.variant_get(y, "$", "double"))
+    missing = (~J.starts_object(F.col("raw_data")) | x.isNull() | y.isNull()
+               | J.is_json_null(x) | J.is_json_null(y))
     reason = (F.when(missing, F.lit(MISSING))
               .when(~J.is_number(x) | ~J.is_number(y), F.lit(NOT_NUMBER))
               .when(~valid_point(lon, lat), F.lit(OUT_OF_RANGE)))
@@ -91,7 +127,7 @@ def sightings(responses: DataFrame) -> DataFrame:
         J.text_member(a, "$.city").alias("city"),
         lon.alias("lon"), lat.alias("lat"),
         F.col("fetched_at").alias("timestamp"),
-        raw.alias("raw_data"),
+        "raw_data",
         reason.alias("reason"))
 
 
