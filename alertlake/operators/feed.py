@@ -278,10 +278,15 @@ def landing_delay(responses: DataFrame, late_after_s: float = 3600.0) -> DataFra
                  F.count_if(F.col("_d") > late_after_s).alias("late")))
 
 
-def approx_distinct_alerts_daily(valid: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null ids per UTC day."""
+def approx_distinct_alerts_daily(valid: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null ids per UTC day.
+
+    DataSketches HLL (2**lg_k buckets, about 0.4% relative standard error at
+    lg_k 16); daily sketches can be merged into weekly or monthly counts.
+    """
     from alertlake.functions.time import utc_date
     return (valid.where(F.col("id").isNotNull())
             .groupBy(utc_date(F.col("fetched_at")).alias("day"))
-            .agg(F.approx_count_distinct("id", rsd).cast("double").alias("alerts")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double")
+                 .alias("alerts")))
 

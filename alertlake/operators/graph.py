@@ -91,22 +91,30 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _undirected(out)
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64,
-                     checkpoint_every: int = 2) -> DataFrame:
+def _fingerprint(e: DataFrame) -> tuple:
+    """Edge count and a 64-bit hash sum: equal fingerprints mean an unchanged
+    edge set (up to a 2**-64 collision chance), checked in one aggregate."""
+    row = e.agg(F.count(F.lit(1)).alias("n"),
+                F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], row["h"]
+
+
+def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """(id, label): the smallest id of each node's connected component.
 
-    Isolated nodes label themselves.  Rounds repeat until a large-star /
-    small-star round changes nothing.
+    Isolated nodes label themselves.  Every round is checkpointed once (its
+    edges feed both the next round and the convergence test) and rounds
+    repeat until a large-star / small-star round leaves the edges unchanged.
     """
     e = cut_lineage(_undirected(edges))
-    for i in range(max_rounds):
-        nxt = _small_star(_large_star(e))
-        if (i + 1) % checkpoint_every == 0:
-            nxt = cut_lineage(nxt)
-        changed = (nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count())
+    seen = _fingerprint(e)
+    for _ in range(max_rounds):
+        nxt = cut_lineage(_small_star(_large_star(e)))
+        mark = _fingerprint(nxt)
         e = nxt
-        if changed == 0:
+        if mark == seen:
             break
+        seen = mark
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = e.groupBy("u").agg(F.min("v").alias("m")) \

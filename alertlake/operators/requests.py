@@ -133,10 +133,16 @@ def approx_interval_quantiles(reqs: DataFrame, quantiles=(0.5, 0.9, 0.99),
                                           for i, nm in enumerate(names)])
 
 
-def approx_distinct_keys(reqs: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of distinct keys per workload."""
+def approx_distinct_keys(reqs: DataFrame, lg_k: int = 16) -> DataFrame:
+    """HyperLogLog estimate of distinct keys per workload.
+
+    DataSketches HLL with 2**lg_k buckets (relative standard error about
+    0.4% at lg_k 16, exact while the distinct count is small).  Its partial
+    aggregate is a compact binary sketch, and sketches of separate logs merge.
+    """
+    sketch = F.hll_sketch_agg("item_key", lg_k)
     return (keyed(reqs).groupBy("workload")
-            .agg(F.approx_count_distinct("item_key", rsd).cast("double").alias("distinct_keys")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_keys")))
 
 
 def heavy_keys(reqs: DataFrame, share: float = 0.01) -> DataFrame:
