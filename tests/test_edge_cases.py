@@ -216,3 +216,19 @@ def test_stack_distances(spark):
            for r in rq.reuse_distance(reqs).collect()}
     assert got == {1: (None, None), 2: (None, None), 3: (None, None), 4: (1, 2), 5: (2, 2),
                    7: (4, 1)}
+
+
+def test_duplicate_groups_chain_within_distance_and_time(spark):
+    from alertlake.operators.graph import duplicate_groups
+    rows = [("a", "JAM", -70.6000, -33.4, T0),
+            ("b", "JAM", -70.6009, -33.4, T0 + dt.timedelta(minutes=50)),   # ~84 m from a
+            ("c", "JAM", -70.6018, -33.4, T0 + dt.timedelta(minutes=100)),  # chains via b
+            ("d", "JAM", -70.6000, -33.4, T0 + dt.timedelta(minutes=170)),  # too late for all
+            ("e", "HAZARD", -70.6000, -33.4, T0),                            # other type
+            ("f", None, -70.6000, -33.4, T0)]                                # no type: alone
+    full = [(i, t, None, None, None, {"type": "Point", "coordinates": [x, y]}, ts, "{}",
+             x, y, ts, 0, p) for p, (i, t, x, y, ts) in enumerate(rows)]
+    got = {r.id: (r.group_id, r.group_size)
+           for r in duplicate_groups(spark.createDataFrame(full, INCIDENTS)).collect()}
+    assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1),
+                   "e": ("e", 1), "f": ("f", 1)}
