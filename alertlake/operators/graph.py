@@ -12,7 +12,7 @@ each point is matched against half of its 81 neighbouring cells only, so a
 pair is produced once.  The components are labelled with the alternating
 large-star / small-star rounds of Kiveris et al., "Connected Components in
 MapReduce and Beyond" (SoCC 2014), which need O(log^2 n) rounds of joins and
-aggregations; lineage is cut with reliable checkpoints every few rounds.
+aggregations; lineage is cut with a reliable checkpoint every round.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the event-store, spatial and feed
+"""Result SQL (DuckDB dialect) stating what the event-store, spatial and feed
 outcome jobs, over views named after the tables."""
 
 _INCIDENT_COLUMNS = ("id, event_type, subtype, street, city, location, timestamp, raw_data, "

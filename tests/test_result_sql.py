@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, on the regular and the odd tables."""
+"""Each job against the SQL that states its result, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -56,6 +56,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_result_sql(spark, folder, job, sql):
     root = data_dir(folder)
     assert_same_rows(spark_rows(job(spark, root)), sql_rows(duck(root), sql))
