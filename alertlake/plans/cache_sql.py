@@ -1,5 +1,5 @@
-"""Result SQL (DuckDB dialect) stating what the cache jobs return,, over views named after
-the tables.  Tests run these and compare with the Spark jobs."""
+"""Result SQL (DuckDB dialect) stating what the cache jobs return, over views
+named after the tables.  Tests run these and compare with the Spark jobs."""
 
 # Distinct writes with their size, oversize writes removed, compacted per key.
 _ENTRIES = """

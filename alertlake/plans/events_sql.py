@@ -1,5 +1,5 @@
 """Result SQL (DuckDB dialect) stating what the event-store, spatial and feed
-outcome jobs, over views named after the tables."""
+outcome jobs return, over views named after the tables."""
 
 _INCIDENT_COLUMNS = ("id, event_type, subtype, street, city, location, timestamp, raw_data, "
                      "lon, lat, fetched_at, tile_order, pos")

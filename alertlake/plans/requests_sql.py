@@ -1,5 +1,5 @@
-"""Result SQL (DuckDB dialect) stating what the request-log jobs return,, over views named
-after the tables.  Tests run these and compare with the Spark jobs."""
+"""Result SQL (DuckDB dialect) stating what the request-log jobs return, over
+views named after the tables.  Tests run these and compare with the Spark jobs."""
 
 DISTINCT_REQUESTS = "WITH r AS (SELECT DISTINCT * FROM requests) "
 
