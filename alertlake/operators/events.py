@@ -174,3 +174,12 @@ def daily_type_trend(events: DataFrame) -> DataFrame:
     w = (Window.partitionBy("event_type").orderBy("day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.withColumn("running_events", F.sum("events").over(w))
+
+
+def hourly_type_profile(incidents: DataFrame) -> DataFrame:
+    """Events per UTC hour of day (0-23) and type, to show when each kind of
+    incident is reported; one partial aggregate over the store."""
+    from alertlake.functions.time import MICROS_PER_DAY, MICROS_PER_HOUR
+    hour = F.floor(F.pmod(F.unix_micros("fetched_at"), F.lit(MICROS_PER_DAY)) / MICROS_PER_HOUR)
+    return (incidents.groupBy(hour.cast("int").alias("hour"), "event_type")
+            .agg(F.count(F.lit(1)).alias("events")))

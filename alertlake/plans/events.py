@@ -108,3 +108,7 @@ def compact(incidents: DataFrame, target_root: str, rows_per_file: int = ROWS_PE
 
 def compact_event_store(spark: SparkSession, root: str) -> DataFrame:
     return compact(Tables(spark, root).incidents, fresh_path(spark, "compacted-store"))
+
+
+def hourly_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    return events.hourly_type_profile(Tables(spark, root).incidents)

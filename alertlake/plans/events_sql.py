@@ -160,3 +160,9 @@ SELECT tile_order, count(*) AS responses, avg(delay) AS mean_delay_s, max(delay)
        count_if(delay > 3600) AS late
 FROM d GROUP BY tile_order
 """
+
+EVENTS_PER_HOUR_OF_DAY = """
+SELECT CAST((epoch_us(fetched_at) % 86400000000) // 3600000000 AS INTEGER) AS hour, event_type,
+       count(*) AS events
+FROM incidents GROUP BY ALL
+"""

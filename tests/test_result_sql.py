@@ -41,6 +41,7 @@ CASES = [
     (events.missing_field_report, events_sql.MISSING_AND_BLANK_FIELDS),
     (events.type_subtype_matrix, events_sql.TYPE_SUBTYPE_COUNTS),
     (events.street_hotspots, events_sql.TOP_STREETS_FOLDED),
+    (events.hourly_type_profile, events_sql.EVENTS_PER_HOUR_OF_DAY),
     (events.store_integrity_check, events_sql.STORE_VIOLATIONS),
     (geo.events_in_bbox, events_sql.EVENTS_IN_RECTANGLE),
     (geo.events_near_point, events_sql.EVENTS_WITHIN_RADIUS),
