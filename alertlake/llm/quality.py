@@ -75,7 +75,7 @@ class Constant:
         return np.full(len(x), self.score)
 
 
-def fit(labelled: DataFrame, pooling: float = 0.1, ridge: float = 0.01) -> Discriminant | Constant:
+def fit(labelled: DataFrame, pooling: float = 0.9, ridge: float = 0.01) -> Discriminant | Constant:
     """Learn from rows with ``text`` and ``label`` (0 or 1; others are left out).
 
     ``pooling`` and ``ridge`` are the weights of the common covariance and of
