@@ -7,7 +7,7 @@ the largest pieces that fit from the same and shorter tiers, and the last bit
 by cutting a piece, so every window is full.  The sequences are then dealt to
 step groups of nearly equal token counts and attention cost.
 
-Packing works on one Arrow batch at a time: memory is bounded, nothing is
+Packing works on a few megabytes of text at a time: memory is bounded, nothing is
 shuffled, and a lost task is simply run again.
 """
 
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from alertlake.llm.tokens import WordEncoder, with_end
+from alertlake.llm.tokens import encoded_parts
 
 TIERS = (256, 512, 1024, 2048)
 SCHEMA = ("doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
@@ -117,10 +117,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
     ``tiers`` are ascending powers of two.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_path)
         sequence = group = TaskContext.get().partitionId() << 36
-        for batch in batches:
-            ids, starts = with_end(*encoder.encode(batch.column("text")), end_id)
+        for doc_ids, ids, starts in encoded_parts(batches, tokenizer_path, end_id):
             lengths = np.diff(starts).tolist()
             sequences = pack(lengths, tiers)
             groups = step_groups(sequences, step_tokens)
@@ -132,16 +130,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
                     offset += length
                 sequence += 1
             group += max(groups, default=-1) + 1
-            table = np.array(rows, dtype=np.int64).reshape(-1, 7)
-            for part in np.array_split(table, max(1, len(ids) // 4_000_000)):
-                doc, start, length = part[:, 0], part[:, 1], part[:, 2]
-                at = starts[doc] + start
-                yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").take(pa.array(doc)), pa.array(start),
-                    pa.array([ids[a:b].tobytes() for a, b in zip(at, at + length)], pa.binary()),
-                    pa.array(np.diff(starts)[doc]), pa.array(part[:, 3]), pa.array(part[:, 4]),
-                    pa.array(part[:, 5].astype(np.int32)), pa.array(part[:, 6]),
-                ], ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset", "tier",
-                    "step_group"])
+            doc, start, length, number, offset, size, step = np.array(rows, dtype=np.int64).T
+            at = starts[doc] + start
+            yield pa.RecordBatch.from_arrays([
+                doc_ids.take(pa.array(doc)), pa.array(start),
+                pa.array([ids[a:b].tobytes() for a, b in zip(at, at + length)], pa.binary()),
+                pa.array(np.diff(starts)[doc]), pa.array(number), pa.array(offset),
+                pa.array(size.astype(np.int32)), pa.array(step),
+            ], ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset", "tier",
+                "step_group"])
 
     return docs.select("doc_id", "text").mapInArrow(packed, SCHEMA)

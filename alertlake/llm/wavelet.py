@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from alertlake.llm.tokens import WordEncoder, with_end
+from alertlake.llm.tokens import encoded_parts
 
 BLOCK = 512
 SCHEMA = ("shard int, first bigint, n_tokens bigint, doc_ids array<bigint>, "
@@ -124,14 +124,12 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     document; a null text has only that.  Rows without ``doc_id`` come first.
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordEncoder(tokenizer_path), TaskContext.get().partitionId()
-        first = 0
-        for batch in batches:
-            ids, starts = with_end(*encoder.encode(batch.column("text")), end_id)
+        shard, first = TaskContext.get().partitionId(), 0
+        for doc_ids, ids, starts in encoded_parts(batches, tokenizer_path, end_id):
             matrix = WaveletMatrix.build(ids)
             yield pa.RecordBatch.from_pylist([{
                 "shard": shard, "first": first, "n_tokens": len(ids),
-                "doc_ids": batch.column("doc_id").to_pylist(),
+                "doc_ids": doc_ids.to_pylist(),
                 "doc_lengths": np.diff(starts).tolist(),
                 "planes": [p.tobytes() for p in matrix.planes],
                 "ones": [o.tobytes() for o in matrix.ones],
