@@ -21,10 +21,14 @@ def item_size(size_bytes: Column, item_key: Column, value: Column) -> Column:
 
 
 def fold_spacing_case(c: Column) -> Column:
-    """Trim, collapse inner white space runs to one space, lower-case."""
+    """Trim, collapse inner white space runs to one space, lower-case.
+
+    Letters are lowered one by one: a capital sigma never becomes a final one, and a
+    dotted capital I becomes a plain i.
+    """
     squeezed = F.regexp_replace(c, r"(?U)\s+", " ")
     trimmed = F.regexp_replace(squeezed, r"^ | $", "")
-    return F.lower(trimmed)
+    return F.lower(F.translate(trimmed, "\u03a3\u0130", "\u03c3i"))
 
 
 def is_blank(c: Column) -> Column:

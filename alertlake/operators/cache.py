@@ -10,8 +10,8 @@ same questions are answered over whole logs:
   total fits the usable budget;
 * lookups and backfills join requests against that snapshot.
 
-A snapshot never holds more bytes than the sum of the budgets, which is the
-bound that makes broadcasting it safe.
+Values reach hundreds of kilobytes.  Sizes are taken where the rows are read,
+and everything but the values themselves is worked out on narrow rows.
 """
 
 from __future__ import annotations
@@ -21,12 +21,10 @@ from pyspark.sql import functions as F
 
 from alertlake.functions.text import item_size, utf8_len
 from alertlake.functions.time import utc_date
+from alertlake.operators.events import event_doc
 from alertlake.operators.ordering import running_total
 
 FIFO, LFU = "FIFO", "LFU"
-BUDGET_LIMIT_ROWS = 10_000
-# Snapshots up to this many bytes are broadcast to the request side.
-SNAPSHOT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def distinct_writes(writes: DataFrame) -> DataFrame:
@@ -36,7 +34,7 @@ def distinct_writes(writes: DataFrame) -> DataFrame:
 def _budgeted(df: DataFrame, budgets: DataFrame) -> DataFrame:
     """Attach policy and budget; usable bytes = max_bytes * fill_pct / 100."""
     b = budgets.select("workload", "policy", "max_bytes", "fill_pct")
-    return df.join(F.broadcast(b), "workload", "left")
+    return df.join(b, "workload", "left")
 
 
 def _fits(size_col, max_col="max_bytes", pct_col="fill_pct"):
@@ -49,9 +47,10 @@ def usable_bytes():
 
 
 def sized_writes(writes: DataFrame) -> DataFrame:
-    """Distinct writes with ``size``: logged size, else bytes of key plus value."""
-    return (distinct_writes(writes)
-            .withColumn("size", item_size(F.col("size_bytes"), F.col("item_key"), F.col("value"))))
+    """Distinct writes without their values but with ``size``: the logged size, else the
+    bytes of key plus value."""
+    size = item_size(F.col("size_bytes"), F.col("item_key"), F.col("value"))
+    return distinct_writes(writes.select("seq", "workload", "item_key", size.alias("size")))
 
 
 def reject_oversize(writes: DataFrame, budgets: DataFrame) -> DataFrame:
@@ -62,8 +61,8 @@ def reject_oversize(writes: DataFrame, budgets: DataFrame) -> DataFrame:
                     usable_bytes().alias("usable_bytes")))
 
 
-def upsert_latest(writes: DataFrame, budgets: DataFrame) -> DataFrame:
-    """One entry per (workload, key): last value and size win, first seq kept.
+def current_entries(writes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """One entry per (workload, key) without its value: last size and first seq.
 
     Oversize writes are set aside first.  The aggregate combines partially in
     each map task, so a key written very often never gathers in one task.
@@ -71,11 +70,22 @@ def upsert_latest(writes: DataFrame, budgets: DataFrame) -> DataFrame:
     fitting = (_budgeted(sized_writes(writes), budgets)
                .where(F.col("max_bytes").isNull() | _fits("size")))
     return (fitting.groupBy("workload", "item_key")
-            .agg(F.max_by(F.struct("value", "size"), "seq").alias("_last"),
+            .agg(F.max_by("size", "seq").alias("size_bytes"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
-                 F.count(F.lit(1)).alias("puts"))
-            .select("workload", "item_key", F.col("_last.value").alias("value"),
-                    F.col("_last.size").alias("size_bytes"), "first_seq", "last_seq", "puts"))
+                 F.count(F.lit(1)).alias("puts")))
+
+
+def with_values(entries: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add the ``value`` that each entry's last write holds."""
+    last = writes.select(F.col("seq").alias("last_seq"), "value")
+    return (entries.join(last, "last_seq")
+            .dropDuplicates(["last_seq"]))  # copies of the write lie side by side
+
+
+def upsert_latest(writes: DataFrame, budgets: DataFrame) -> DataFrame:
+    """One entry per (workload, key): last value and size win, first seq kept."""
+    return with_values(current_entries(writes, budgets), writes).select(
+        "workload", "item_key", "value", "size_bytes", "first_seq", "last_seq", "puts")
 
 
 def retain(entries: DataFrame, frequencies: DataFrame, budgets: DataFrame,
@@ -91,8 +101,7 @@ def retain(entries: DataFrame, frequencies: DataFrame, budgets: DataFrame,
     """
     e = (entries.join(frequencies.select("workload", "item_key", "freq", "last_access"),
                       ["workload", "item_key"], "left")
-         .join(F.broadcast(budgets.select("workload", "policy", "max_bytes", "fill_pct")),
-               "workload"))
+         .join(budgets.select("workload", "policy", "max_bytes", "fill_pct"), "workload"))
     if policy is not None:
         e = e.withColumn("policy", F.lit(policy))
     fifo = F.col("policy") == FIFO
@@ -105,8 +114,9 @@ def retain(entries: DataFrame, frequencies: DataFrame, budgets: DataFrame,
     return out.withColumn("retained", F.coalesce(_fits("_cum"), F.lit(False))).drop("_o1", "_o2")
 
 
-def store_contents(retained: DataFrame) -> DataFrame:
-    return (retained.where("retained")
+def store_contents(retained: DataFrame, writes: DataFrame) -> DataFrame:
+    """The retained entries with their values."""
+    return (with_values(retained.where("retained"), writes)
             .select("workload", "policy", "item_key", "value", "size_bytes",
                     "first_seq", "last_seq"))
 
@@ -125,19 +135,6 @@ def store_usage(budgets: DataFrame, retained: DataFrame, oversize: DataFrame) ->
                       for c in ("items", "used_bytes", "dropped", "oversize")]))
 
 
-def snapshot_for_join(snapshot: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Broadcast the snapshot when the budgets bound its size, else leave it.
-
-    Retained bytes never exceed the sum of the usable budgets, so that sum,
-    read from the small budgets table, is a proven bound on the snapshot.
-    """
-    bound = budgets.agg(F.sum(F.col("max_bytes")).alias("b")).first()["b"] or 0
-    rows = budgets.limit(BUDGET_LIMIT_ROWS + 1).count()
-    if bound <= SNAPSHOT_BROADCAST_BYTES and rows <= BUDGET_LIMIT_ROWS:
-        return F.broadcast(snapshot)
-    return snapshot
-
-
 def lookup_keys(reqs: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Per request: found (a stored non-null value) and the stored value."""
     snap = snapshot.select("workload", "item_key", F.col("value").alias("_value"))
@@ -147,18 +144,20 @@ def lookup_keys(reqs: DataFrame, snapshot: DataFrame) -> DataFrame:
                          F.col("_value").alias("value"))
 
 
-def fill_misses(reqs: DataFrame, snapshot: DataFrame, docs: DataFrame) -> DataFrame:
+def fill_misses(reqs: DataFrame, snapshot: DataFrame, incidents: DataFrame) -> DataFrame:
     """New entries for requested keys missing from the snapshot.
 
-    ``docs`` holds (id, doc): each stored event as its service document.  The
-    first request for a missing key gives both first_seq and last_seq.
+    The value is the stored event as its service document, made only for the events
+    that were missed.  The first request for a missing key gives both first_seq and
+    last_seq.
     """
     asked = (reqs.where(F.col("item_key").isNotNull())
              .groupBy("workload", "item_key").agg(F.min("request_id").alias("first_seq")))
     missing = asked.join(snapshot.select("workload", "item_key"), ["workload", "item_key"],
                          "left_anti")
-    events = docs.where(F.col("id").isNotNull()).select(F.col("id").alias("item_key"),
-                                                        F.col("doc").alias("value"))
+    events = event_doc(incidents.join(missing.select(F.col("item_key").alias("id")).distinct(),
+                                      "id", "left_semi"))
+    events = events.select(F.col("id").alias("item_key"), F.col("doc").alias("value"))
     return (missing.join(events, "item_key")
             .select("workload", "item_key", "value",
                     (utf8_len(F.col("item_key")) + utf8_len(F.col("value"))).alias("size_bytes"),
@@ -172,8 +171,8 @@ def value_drift(writes: DataFrame) -> DataFrame:
     distinct count and the last-change test shuffle 32-byte digests.  The two
     newest puts per key come from a rank filter that is trimmed per map task.
     """
-    w = distinct_writes(writes).select("workload", "item_key", "seq",
-                                       F.sha2(F.col("value"), 256).alias("_h"))
+    w = distinct_writes(writes.select("workload", "item_key", "seq",
+                                      F.sha2(F.col("value"), 256).alias("_h")))
     stats = (w.groupBy("workload", "item_key")
              .agg(F.count(F.lit(1)).alias("puts"),
                   F.count_distinct("_h").alias("distinct_values"),
@@ -199,7 +198,7 @@ def write_churn(writes: DataFrame, reqs: DataFrame) -> DataFrame:
     """
     day_of = reqs.select(F.col("request_id").alias("seq"), utc_date(F.col("ts")).alias("day"))
     w = sized_writes(writes).join(day_of, "seq")
-    firsts = (distinct_writes(writes).groupBy("workload", "item_key")
+    firsts = (distinct_writes(writes.select("seq", "workload", "item_key")).groupBy("workload", "item_key")
               .agg(F.min("seq").alias("seq"))
               .join(day_of, "seq")
               .groupBy("workload", "day").agg(F.count(F.lit(1)).alias("_firsts")))

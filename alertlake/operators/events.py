@@ -9,7 +9,6 @@ from alertlake.functions.hashing import (digest_prefix_int, fraction_threshold,
                                          seeded_digest)
 from alertlake.functions.text import fold_spacing_case, is_blank
 from alertlake.functions.time import utc_date, utc_http_date
-from alertlake.operators.ordering import dense_index
 from alertlake.sources.schemas import INCIDENT_COLUMNS
 
 ARRIVAL = ["fetched_at", "tile_order", "pos"]
@@ -57,22 +56,30 @@ def stratified_sample(incidents: DataFrame, per_group: int = 5, seed: int = 42,
 
 
 def sample_with_replacement(incidents: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
-    """``n`` independent draws: draw d takes row number (hash(seed:d) mod N).
+    """``n`` independent draws: draw d takes row number (hash(seed:d) mod N), with rows
+    numbered from 0 in arrival order.
 
-    Rows are numbered 0..N-1 in arrival order by a range-partitioned running
-    count; the draws are an equi-join on that number.
+    Events are counted per poll cycle first; then only the cycles that were drawn
+    from are numbered row by row.
     """
-    spark = incidents.sparkSession
-    indexed = dense_index(incidents, [F.col(c).asc() for c in ARRIVAL], "_idx")
-    total = incidents.agg(F.count(F.lit(1)).alias("_n"))
-    draws = (spark.range(n).withColumnRenamed("id", "draw")
-             .withColumn("_h", digest_prefix_int(seeded_digest(seed, F.col("draw")))))
-    # ``total`` is a one-row aggregate; joining on a constant key attaches it.
-    draws = (draws.withColumn("_k", F.lit(1))
-             .join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k")
-             .where(F.col("_n") > 0)
-             .withColumn("_idx", F.pmod(F.col("_h"), F.col("_n"))))
-    return draws.join(indexed, "_idx").select("draw", *INCIDENT_COLUMNS)
+    cycles = incidents.groupBy("fetched_at").agg(F.count(F.lit(1)).alias("_rows"))
+    last = F.sum("_rows").over(Window.orderBy("fetched_at"))  # one row per poll cycle
+    cycles = cycles.select(F.col("fetched_at").alias("_cycle"), (last - F.col("_rows")).alias("_first"),
+                           last.alias("_last"))
+    total = incidents.count()
+    draws = (incidents.sparkSession.range(n if total else 0).select(
+        F.col("id").alias("draw"),
+        F.pmod(digest_prefix_int(seeded_digest(seed, F.col("id"))), F.lit(max(total, 1))).alias("_row")))
+    drawn = cycles.join(F.broadcast(draws), (F.col("_row") >= F.col("_first"))
+                        & (F.col("_row") < F.col("_last")))
+    drawn = drawn.select("draw", "_cycle", (F.col("_row") - F.col("_first") + 1).alias("_place"))
+    of_drawn = incidents.join(drawn.select("_cycle").distinct(),
+                              F.col("fetched_at").eqNullSafe(F.col("_cycle")), "left_semi")
+    placed = of_drawn.withColumn("_place", F.row_number().over(
+        Window.partitionBy("fetched_at").orderBy(*ARRIVAL[1:])))
+    return (placed.join(drawn, F.col("fetched_at").eqNullSafe(F.col("_cycle"))
+                        & (placed["_place"] == drawn["_place"]))
+            .select("draw", *INCIDENT_COLUMNS))
 
 
 def event_doc(df: DataFrame) -> DataFrame:

@@ -30,29 +30,25 @@ SIGHTING_COLUMNS = ["fetched_at", "tile_order", "pos", "id", "event_type", "subt
 MISSING, NOT_NUMBER, OUT_OF_RANGE = "missing", "not_number", "out_of_range"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy parsing every core when the scan yields fewer partitions.
-
-    A landing of a few large files can come back as fewer input partitions
-    than there are cores, leaving JSON parsing to one or two tasks.  Only then
-    (so only for small inputs) are the rows redistributed and written to the
-    checkpoint folder; the lineage cut keeps later filters from being pushed
-    back into the single scan task.  A landing of many files is left as is.
-    """
-    from alertlake.session import cut_lineage
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if not df.isStreaming and df.rdd.getNumPartitions() < cores:
-        return cut_lineage(df.repartition(cores))
-    return df
-
-
 def _parsed(responses: DataFrame) -> DataFrame:
-    """Add ``_v`` (the parsed body), ``_am`` (its alerts member) and ``_alerts``
-    (the alerts array split from the text, null unless alerts is an array)."""
-    return (spread(responses)
-            .withColumn("_v", F.try_parse_json(F.col("body")))
-            .withColumn("_am", J.member(F.col("_v"), "$.alerts"))
-            .withColumn("_alerts", F.from_json(F.col("body"), "alerts ARRAY<VARIANT>")["alerts"]))
+    """Add ``_valid`` (the body is one JSON object and nothing else), ``_am`` (its alerts
+    member) and ``_alerts`` (the alerts array, null unless alerts is an array).
+
+    Spark's parsers stop after the first JSON value and ignore what follows.  So the
+    body is parsed as the first of two array elements; the second is the body's own
+    digest, which no body can contain, and it is found only if the body is one value.
+    """
+    # A repeated member name is valid JSON; the last one counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    digest = F.md5(F.col("body"))
+    both = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), digest, F.lit('"]')))
+    whole = F.try_variant_get(F.col("_both"), "$[1]", "string") == digest
+    return (responses.withColumn("_both", both)
+            .withColumn("_valid", F.coalesce(whole, F.lit(False)) & J.starts_object(F.col("body")))
+            .withColumn("_am", F.when(F.col("_valid"), J.member(F.col("_both"), "$[0].alerts")))
+            .withColumn("_alerts", F.when(F.col("_valid"), F.from_json(
+                F.col("body"), "alerts ARRAY<VARIANT>")["alerts"]))
+            .drop("_both"))
 
 
 def _status_ok():
@@ -62,25 +58,23 @@ def _status_ok():
 def classify(responses: DataFrame) -> DataFrame:
     """Add ``_alerts`` (array of variants), ``outcome`` and ``alerts``."""
     am, arr = F.col("_am"), F.col("_alerts")
-    bad_json = F.col("_v").isNull() | ~J.starts_object(F.col("body"))
     bad_alerts = am.isNotNull() & ~J.is_json_null(am) & arr.isNull()
     no_alerts = am.isNull() | J.is_json_null(am) | (F.size(arr) == 0)
     outcome = (F.when(~_status_ok(), F.lit(HTTP_ERROR))
-               .when(bad_json | bad_alerts, F.lit(MALFORMED))
+               .when(~F.col("_valid") | bad_alerts, F.lit(MALFORMED))
                .when(no_alerts, F.lit(EMPTY))
                .otherwise(F.lit(OK)))
     return (_parsed(responses).withColumn("outcome", outcome)
             .withColumn("alerts", F.when(F.col("outcome") == OK, F.size("_alerts"))
                         .otherwise(F.lit(0)).cast("int"))
-            .drop("_v", "_am"))
+            .drop("_valid", "_am"))
 
 
 def ok_responses(responses: DataFrame) -> DataFrame:
-    """Responses classified ok, stated so the filter parses the body once: a
-    valid JSON object whose alerts member splits into a non-empty array."""
-    ok = (_status_ok() & J.starts_object(F.col("body")) & F.col("_v").isNotNull()
+    """Responses classified ok: a valid JSON object with a non-empty alerts array."""
+    ok = (_status_ok() & F.col("_valid")
           & F.coalesce(F.size(F.col("_alerts")) > 0, F.lit(False)))
-    return _parsed(responses).where(ok).drop("_v", "_am")
+    return _parsed(responses).where(ok).drop("_valid", "_am")
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:

@@ -7,16 +7,12 @@ filtering.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions.geo import (EARTH_RADIUS_KM, grid_cell, haversine_km,
                                      in_rectangle, radius_box)
 
-# Sector tables up to this size are folded into one CASE expression; larger
-# ones go through a grid-cell equi-join.
-SECTOR_INLINE_LIMIT = 64
-
 
 def check_rectangle(top: float, bottom: float, left: float, right: float) -> None:
     if left > right or bottom > top:
@@ -43,69 +39,42 @@ def near_point(incidents: DataFrame, lon: float, lat: float, radius_km: float,
     the Parquet scan, and only the surviving rows pay for the exact distance.
     """
     w, e, s, n = radius_box(lon, lat, radius_km, earth_km)
-    boxed = incidents.where(in_rectangle(F.col("lon"), F.col("lat"), F.lit(w), F.lit(e),
-                                         F.lit(s), F.lit(n)))
+    # A box over the antimeridian goes on at the other end of the longitudes.
+    near = F.lit(False)
+    for turn in (-360.0, 0.0, 360.0):
+        if w + turn <= 180.0 and e + turn >= -180.0:
+            near |= in_rectangle(F.col("lon"), F.col("lat"), F.lit(w + turn), F.lit(e + turn),
+                                 F.lit(s), F.lit(n))
+    boxed = incidents.where(near)
     d = haversine_km(F.lit(float(lon)), F.lit(float(lat)), F.col("lon"), F.col("lat"), earth_km)
     return boxed.withColumn("distance_km", d).where(F.col("distance_km") <= radius_km)
 
 
-def _sector_case(rows) -> tuple[Column, Column]:
-    """CASE expressions giving (tile_order, sector) of the lowest-order match."""
-    tile, name = None, None
-    for r in sorted(rows, key=lambda r: r["tile_order"]):
-        cond = in_rectangle(F.col("lon"), F.col("lat"), F.lit(r["lon_left"]),
-                            F.lit(r["lon_right"]), F.lit(r["lat_bottom"]), F.lit(r["lat_top"]))
-        tile = (F.when(cond, F.lit(r["tile_order"])) if tile is None
-                else tile.when(cond, F.lit(r["tile_order"])))
-        name = (F.when(cond, F.lit(r["sector"])) if name is None
-                else name.when(cond, F.lit(r["sector"])))
-    if tile is None:
-        return F.lit(None).cast("int"), F.lit(None).cast("string")
-    return tile.cast("int"), name.cast("string")
-
-
-def _sector_by_grid(incidents: DataFrame, sectors: DataFrame, cell_deg: float) -> DataFrame:
-    """Grid-join path for large sector tables.
-
-    Each sector is expanded into the grid cells it overlaps; events meet the
-    sectors of their own cell through an equi-join, and the lowest tile_order
-    that contains the point wins.  Events are keyed by a generated row id so
-    rows with equal ids stay apart.
-    """
-    cells = sectors.select(
-        "tile_order", "sector", "lat_top", "lat_bottom", "lon_left", "lon_right",
-        F.explode(F.sequence(grid_cell(F.col("lon_left"), cell_deg),
-                             grid_cell(F.col("lon_right"), cell_deg))).alias("_cx"),
-    ).select("*", F.explode(F.sequence(grid_cell(F.col("lat_bottom"), cell_deg),
-                                       grid_cell(F.col("lat_top"), cell_deg))).alias("_cy"))
-    keyed = incidents.withColumn("_row", F.monotonically_increasing_id())
-    pts = keyed.select("_row", "lon", "lat",
-                       grid_cell(F.col("lon"), cell_deg).alias("_cx"),
-                       grid_cell(F.col("lat"), cell_deg).alias("_cy"))
-    hits = (pts.join(cells, ["_cx", "_cy"])
-            .where(in_rectangle(F.col("lon"), F.col("lat"), F.col("lon_left"),
-                                F.col("lon_right"), F.col("lat_bottom"), F.col("lat_top")))
-            .groupBy("_row")
-            .agg(F.min_by(F.struct("tile_order", "sector"), F.col("tile_order")).alias("_s")))
-    return (keyed.join(hits, "_row", "left")
-            .withColumn("sector_tile", F.col("_s.tile_order"))
-            .withColumn("sector", F.col("_s.sector"))
-            .drop("_row", "_s"))
-
-
 def assign_sector(incidents: DataFrame, sectors: DataFrame,
                   cell_deg: float = 0.1) -> DataFrame:
     """Add ``sector_tile`` and ``sector``: the lowest-order sector containing the
     point, or null.
 
-    A small sector table (checked by count) becomes a CASE expression, so the
-    tagging is a projection with no join or shuffle at all.
+    Each grid cell lists the sectors that overlap it, lowest order first; an event
+    looks up its own cell and takes the first sector that contains its point.
     """
-    small = sectors.limit(SECTOR_INLINE_LIMIT + 1).collect()
-    if len(small) <= SECTOR_INLINE_LIMIT:
-        tile, name = _sector_case([r.asDict() for r in small])
-        return incidents.withColumn("sector_tile", tile).withColumn("sector", name)
-    return _sector_by_grid(incidents, sectors, cell_deg)
+    def cells(low: str, high: str) -> Column:
+        return F.sequence(grid_cell(F.col(low), cell_deg), grid_cell(F.col(high), cell_deg))
+
+    bounds = ["tile_order", "sector", "lon_left", "lon_right", "lat_bottom", "lat_top"]
+    by_cell = (sectors.select(*bounds, F.explode(cells("lon_left", "lon_right")).alias("_cx"))
+               .select("_cx", *bounds, F.explode(cells("lat_bottom", "lat_top")).alias("_cy"))
+               .groupBy("_cx", "_cy")
+               .agg(F.array_sort(F.collect_list(F.struct(*bounds))).alias("_near")))
+    first = F.get(F.filter("_near", lambda s: in_rectangle(
+        F.col("lon"), F.col("lat"), s["lon_left"], s["lon_right"], s["lat_bottom"],
+        s["lat_top"])), F.lit(0))
+    return (incidents.withColumn("_cx", grid_cell(F.col("lon"), cell_deg))
+            .withColumn("_cy", grid_cell(F.col("lat"), cell_deg))
+            .join(by_cell, ["_cx", "_cy"], "left").withColumn("_first", first)
+            .withColumn("sector_tile", F.col("_first.tile_order"))
+            .withColumn("sector", F.col("_first.sector"))
+            .drop("_cx", "_cy", "_near", "_first"))
 
 
 def sector_type_counts(tagged: DataFrame) -> DataFrame:
@@ -160,9 +129,3 @@ def kmeans_hotspots(incidents: DataFrame, k: int = 5, seed: int = 42,
             .agg(F.count(F.lit(1)).alias("events"), F.avg(d).alias("mean_km"),
                  F.max(d).alias("max_km"))
             .orderBy("cluster"))
-
-
-def top_per_group(df: DataFrame, group: list[str], order: list[Column], n: int,
-                  rank_col: str = "rank") -> DataFrame:
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)

@@ -1,11 +1,13 @@
 """Running totals and dense row numbers that scale past a handful of groups.
 
 A window partitioned by a low-cardinality column (two cache workloads, one
-whole table) sends each group to a single task.  These helpers instead range-
-partition the rows on (group, order), take the running total inside each
-range partition, and add the totals of the earlier ranges of the same group.
-The per-range totals table has at most one row per (range, group), so its
-broadcast is bounded by the number of ranges, not by the data.
+whole table) sends each group to a single task.  This helper instead range-
+partitions the rows on (group, order), takes the running total inside each
+range, and adds the totals of the earlier ranges of the same group.
+
+Spark picks range boundaries from a sample, and would pick others for another
+plan.  The ranged rows are therefore written to the checkpoint folder, and both
+the local sums and the totals read them from there.  Callers pass narrow rows.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertlake.session import cut_lineage
+
 
 def _num_ranges(df: DataFrame, num_ranges: int | None) -> int:
     if num_ranges:
@@ -29,9 +33,9 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     """
     n = _num_ranges(df, num_ranges)
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order)
-    ranged = (df.withColumn("_val", value)
-              .repartitionByRange(n, *keys)
-              .withColumn("_range", F.spark_partition_id()))
+    ranged = cut_lineage(df.withColumn("_val", value)
+                         .repartitionByRange(n, *keys)
+                         .withColumn("_range", F.spark_partition_id()))
     local_w = (Window.partitionBy(*group_cols, "_range").orderBy(*order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.withColumn("_local", F.sum("_val").over(local_w))
@@ -44,12 +48,3 @@ def running_total(df: DataFrame, group_cols: Sequence[str], order: Sequence[Colu
     joined = local.join(F.broadcast(offsets), [*group_cols, "_range"], "left")
     return (joined.withColumn(out_col, F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0)))
             .drop("_val", "_range", "_local", "_offset"))
-
-
-def dense_index(df: DataFrame, order: Sequence[Column], out_col: str,
-                num_ranges: int | None = None) -> DataFrame:
-    """Number rows 0..N-1 in ``order`` (a total order) without a global window."""
-    with_group = df.withColumn("_all", F.lit(0))
-    out = running_total(with_group, ["_all"], order, F.lit(1).cast("bigint"),
-                        out_col, num_ranges)
-    return out.withColumn(out_col, F.col(out_col) - 1).drop("_all")

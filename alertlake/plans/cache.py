@@ -7,19 +7,18 @@ from pyspark.sql import functions as F
 
 from alertlake.operators import cache
 from alertlake.operators import requests as rq
-from alertlake.operators.events import event_doc
 from alertlake.session import fresh_path
 from alertlake.sources.schemas import ENTRIES
 from alertlake.sources.store import VersionedTable
 from alertlake.sources.tables import Tables
 
 
-def _entries_and_retained(t: Tables, policy: str | None = None, workload: str | None = None):
-    entries = cache.upsert_latest(t.writes, t.budgets)
+def _retained(t: Tables, policy: str | None = None, workload: str | None = None):
+    entries = cache.current_entries(t.writes, t.budgets)
     if workload is not None:
         entries = entries.where(F.col("workload") == workload)
     freq = rq.key_frequency(rq.distinct_requests(t.requests))
-    return entries, cache.retain(entries, freq, t.budgets, policy=policy)
+    return cache.retain(entries, freq, t.budgets, policy=policy)
 
 
 def reject_oversize(spark: SparkSession, root: str) -> DataFrame:
@@ -36,19 +35,19 @@ def upsert_latest(spark: SparkSession, root: str, snapshot_root: str | None = No
 
 
 def retain_newest(spark: SparkSession, root: str, workload: str = "uniform") -> DataFrame:
-    _, retained = _entries_and_retained(Tables(spark, root), cache.FIFO, workload)
+    retained = _retained(Tables(spark, root), cache.FIFO, workload)
     return retained.select("workload", "item_key", "first_seq", "size_bytes", "retained")
 
 
 def retain_hottest(spark: SparkSession, root: str, workload: str = "normal") -> DataFrame:
-    _, retained = _entries_and_retained(Tables(spark, root), cache.LFU, workload)
+    retained = _retained(Tables(spark, root), cache.LFU, workload)
     return retained.select("workload", "item_key", "freq", "last_access", "size_bytes",
                            "retained")
 
 
 def store_contents(t: Tables) -> DataFrame:
-    _, retained = _entries_and_retained(t)
-    return cache.store_contents(retained)
+    retained = _retained(t)
+    return cache.store_contents(retained, t.writes)
 
 
 def cache_store_contents(spark: SparkSession, root: str,
@@ -63,7 +62,7 @@ def cache_store_contents(spark: SparkSession, root: str,
 
 def store_usage(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    _, retained = _entries_and_retained(t)
+    retained = _retained(t)
     return cache.store_usage(t.budgets, retained, cache.reject_oversize(t.writes, t.budgets))
 
 
@@ -74,7 +73,7 @@ def workload_report(spark: SparkSession, root: str) -> DataFrame:
     rates = rq.hit_rate(reqs)
     last_mean = (rq.mean_interval(reqs).groupBy("workload")
                  .agg(F.max_by("mean_interval_s", "window_start").alias("last_mean_interval_s")))
-    _, retained = _entries_and_retained(t)
+    retained = _retained(t)
     usage = cache.store_usage(t.budgets, retained, cache.reject_oversize(t.writes, t.budgets))
     recent = cache.recent_keys(reqs)
     return (usage.join(rates, "workload", "left").join(last_mean, "workload", "left")
@@ -91,15 +90,13 @@ def workload_report(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_keys(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    snapshot = cache.snapshot_for_join(store_contents(t), t.budgets)
+    snapshot = store_contents(t)
     return cache.lookup_keys(rq.distinct_requests(t.requests), snapshot)
 
 
 def fill_misses(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    snapshot = cache.snapshot_for_join(store_contents(t), t.budgets)
-    docs = event_doc(t.incidents).select("id", "doc")
-    return cache.fill_misses(rq.distinct_requests(t.requests), snapshot, docs)
+    return cache.fill_misses(rq.distinct_requests(t.requests), store_contents(t), t.incidents)
 
 
 def value_drift(spark: SparkSession, root: str) -> DataFrame:

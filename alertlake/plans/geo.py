@@ -57,15 +57,15 @@ def write_geo_clustered(spark: SparkSession, root: str, cell_deg: float = 0.1,
                         rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite the store to a new path laid out by grid cell.
 
-    Range partitioning on (cell_x, cell_y) gives each file a compact range of
-    cells, and sorting inside files tightens the lon/lat statistics Parquet
+    Range partitioning on the cell and the point gives each file a compact area,
+    several files to a crowded cell, and sorting inside files tightens the lon/lat statistics Parquet
     uses to skip row groups for rectangle and distance queries.
     """
     src = Tables(spark, root).incidents
     rows = src.count()
     files = max(1, ceil(rows / rows_per_file))
     laid_out = (geo.with_grid_cells(src, cell_deg)
-                .repartitionByRange(files, "cell_x", "cell_y")
+                .repartitionByRange(files, "cell_x", "cell_y", "lon", "lat")
                 .sortWithinPartitions("cell_x", "cell_y", "lon", "lat"))
     path = fresh_path(spark, "geo-clustered")
     laid_out.write.parquet(path)
@@ -82,8 +82,9 @@ PUBLISHED = INCIDENTS + ", sector STRING, day DATE, sector_tile INT"
 def publish_partitioned(tagged: DataFrame, path: str) -> DataFrame:
     """Write events partitioned by (day, sector_tile); only the partitions
     present in ``tagged`` are replaced.  A null sector gets its own partition.
+    Spark splits the rows of a crowded one over several tasks.
     """
-    (tagged.repartition("day", "sector_tile")
+    (tagged.hint("rebalance", "day", "sector_tile")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", ROWS_PER_FILE)
      .partitionBy("day", "sector_tile").parquet(path))

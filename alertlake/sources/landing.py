@@ -1,7 +1,8 @@
 """Streaming readers for landing areas.
 
 A landing area is a folder where producers drop Parquet files; the file
-source picks them up in modification order.  The schema is declared, so the
+source picks them up in modification order.  A path may also name a single
+file; the stream then watches the file's folder for that name.  The schema is declared, so the
 stream starts without inference and rejects files of another shape.
 """
 
@@ -17,6 +18,11 @@ def read_landing(spark: SparkSession, path: str, schema: str,
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if "*" not in name and name.endswith(".parquet"):
+        found = spark.read.schema(schema).parquet(path).select("_metadata.file_name").first()
+        if found and found["file_name"] == name:
+            return reader.option("pathGlobFilter", name).load(folder)
     return reader.load(path)
 
 

@@ -5,15 +5,17 @@ plus one folder ``batch_id=N`` per ingested landing.  A batch is always
 written with overwrite, and new ids are checked only against the base and
 batches below N, so replaying batch N after a failure rewrites the same rows
 instead of appending them twice or replacing them with nothing.  This assumes
-one writer per store.
+one writer per store: a stream claims the store for its checkpoint, and one
+with another checkpoint, whose batches would start at 0 again, is refused.
 
-``VersionedTable`` writes every snapshot to a new folder and then switches
-readers to it through a small pointer file, so readers never see a half
-written snapshot; older versions stay in place for readers still using them.
+``VersionedTable`` writes every snapshot to a new folder and then adds a small
+pointer file; readers follow the newest pointer, so they never see a half
+written snapshot, nor none.  Older versions stay for readers still using them.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -23,6 +25,12 @@ from pyspark.sql import functions as F
 from alertlake.sources.schemas import INCIDENT_COLUMNS, INCIDENTS
 
 POINTER = "_CURRENT"
+OWNER = "_OWNER"
+
+
+def _missing(error: AnalysisException) -> bool:
+    """Whether there is nothing at the path yet; any other error must surface."""
+    return error.getCondition() == "PATH_NOT_FOUND"
 
 
 class EventStore:
@@ -38,9 +46,27 @@ class EventStore:
         try:
             return (self.spark.read.schema(INCIDENTS + ", batch_id BIGINT")
                     .parquet(self.root))
-        except AnalysisException:
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return None
 
+    def claim(self, checkpoint: str) -> None:
+        """Make the stream with this checkpoint the store's only one."""
+        path = f"{self.root}/{OWNER}"
+        try:
+            owner = self.spark.read.text(path).first()["value"]
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
+            if self._batches() is not None:
+                raise RuntimeError(f"{self.root} has batches that no stream wrote") from None
+            (self.spark.createDataFrame([(checkpoint,)], "value STRING").coalesce(1)
+             .write.text(path))
+            return
+        if owner != checkpoint:
+            raise RuntimeError(f"{self.root} belongs to the stream with checkpoint {owner}")
+
     def read(self, before_batch: int | None = None) -> DataFrame:
         """All stored events, or those stored before ``before_batch``."""
         parts = [self.spark.read.schema(INCIDENTS).parquet(*self.base_paths)] \
@@ -71,10 +97,13 @@ class VersionedTable:
 
     def current_path(self) -> str | None:
         try:
-            row = self.spark.read.text(f"{self.root}/{POINTER}").first()
-        except AnalysisException:
+            pointers = self.spark.read.text(f"{self.root}/{POINTER}")
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
             return None
-        return row["value"] if row else None
+        newest = pointers.agg(F.max("value")).first()[0]
+        return newest.split(" ", 1)[1] if newest else None
 
     def read(self, schema: str | None = None) -> DataFrame:
         path = self.current_path()
@@ -95,6 +124,7 @@ class VersionedTable:
             if got != expected_rows:
                 raise RuntimeError(
                     f"refusing to publish {path}: {got} rows written, {expected_rows} expected")
-        (self.spark.createDataFrame([(path,)], "value STRING").coalesce(1)
-         .write.mode("overwrite").text(f"{self.root}/{POINTER}"))
+        pointer = f"{time.time_ns():020d} {path}"
+        (self.spark.createDataFrame([(pointer,)], "value STRING").coalesce(1)
+         .write.mode("append").text(f"{self.root}/{POINTER}"))
         return written

@@ -27,6 +27,7 @@ def ingest_stream(spark: SparkSession, landing: str, store: EventStore, out_root
     def ingest(batch: DataFrame, batch_id: int) -> None:
         ingest_landing(batch, store, out_root, batch_id)
 
+    store.claim(checkpoint)
     stream = response_stream(spark, landing, max_files_per_trigger)
     writer = (stream.writeStream.foreachBatch(ingest)
               .option("checkpointLocation", checkpoint))

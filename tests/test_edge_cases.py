@@ -94,8 +94,6 @@ def test_sector_of_edges_and_corners(spark):
                                 "id STRING, lon DOUBLE, lat DOUBLE")
     got = {r.id: r.sector for r in geo.assign_sector(pts, sectors).collect()}
     assert got == {"a": "Centro", "b": "Suroeste", "c": None}
-    grid = {r.id: r.sector for r in geo._sector_by_grid(pts, sectors, 0.1).collect()}
-    assert grid == got
 
 
 def test_rectangle_is_checked(spark):
@@ -198,15 +196,14 @@ def test_item_over_usable_budget_is_oversize(spark):
 def test_running_total_matches_plain_window(spark):
     from pyspark.sql import Window
     from pyspark.sql import functions as F
-    from alertlake.operators.ordering import dense_index, running_total
-    df = spark.range(0, 500).select((F.col("id") % 3).alias("g"), F.col("id").alias("o"),
-                                    ((F.col("id") * 7) % 11).alias("v"))
+    from alertlake.operators.ordering import running_total
+    df = spark.range(0, 250_000).select((F.col("id") % 3).alias("g"), F.col("id").alias("o"),
+                                        ((F.col("id") * 7) % 11).alias("v"),
+                                        F.col("id").cast("string").alias("payload"))
     got = running_total(df, ["g"], [F.col("o").desc()], F.col("v"), "cum", num_ranges=7)
     w = Window.partitionBy("g").orderBy(F.col("o").desc()).rowsBetween(Window.unboundedPreceding, 0)
     want = df.withColumn("cum", F.sum("v").over(w))
-    assert sorted(got.collect()) == sorted(want.collect())
-    idx = dense_index(df, [F.col("o").asc()], "i", num_ranges=5)
-    assert all(r.i == r.o for r in idx.collect())
+    assert got.exceptAll(want).isEmpty() and want.count() == got.count()
 
 
 def test_stack_distances(spark):

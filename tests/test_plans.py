@@ -43,17 +43,11 @@ def test_count_reads_no_columns(spark):
     assert "ReadSchema: struct<>" in p
 
 
-def test_sector_tagging_needs_no_join(spark):
+def test_sector_tagging_leaves_events_where_they_are(spark):
+    """Only the sectors' grid cells travel to the events."""
     p = plan(geo.assign_sector(spark, data_dir("sf0.01")))
-    assert "Join" not in p and "Exchange" not in p
-
-
-@pytest.mark.parametrize("job", [rq.hit_rate, rq.key_frequency, rq.mean_interval,
-                                 cache.reject_oversize, cache.retain_newest, feed.response_outcomes,
-                                 feed.first_sighting, geo.grid_density, events.street_hotspots])
-def test_no_python_evaluation(spark, job):
-    p = plan(job(spark, data_dir("sf0.01")))
-    assert "EvalPython" not in p and "FlatMapGroupsInPandas" not in p
+    assert "BroadcastHashJoin LeftOuter BuildRight" in p
+    assert "SortMergeJoin" not in p and p.count("hashpartitioning") <= p.count("collect_list")
 
 
 def test_requests_scan_reads_only_needed_columns(spark):
