@@ -31,10 +31,14 @@ def held_out() -> F.Column:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.Discriminant | quality.Constant:
-    """A quality classifier fitted on all labelled documents that aren't held out."""
+    """A quality classifier fitted on all labelled documents that aren't held out.
+
+    Texts become statistics where they are read; only those travel to the labels.
+    """
     marked = labels.select("doc_id", F.col("quality").alias("label"))
-    learned = docs.select("doc_id", "text").where(~held_out()).join(marked, "doc_id")
-    return quality.fit(learned)
+    learned = docs.where(~held_out()).select(
+        "doc_id", quality.text_statistics("text").alias("statistics"))
+    return quality.fit(learned.join(marked, "doc_id"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -75,19 +75,24 @@ class Constant:
         return np.full(len(x), self.score)
 
 
+def text_statistics(text: Column | str) -> Column:
+    """The statistics of a text column as an array."""
+    return pandas_udf(lambda texts: texts.map(statistics), "array<double>")(text)
+
+
 def fit(labelled: DataFrame, pooling: float = 0.9, ridge: float = 0.01) -> Discriminant | Constant:
-    """Learn from rows with ``text`` and ``label`` (0 or 1; others are left out).
+    """Learn from rows with the ``statistics`` of a text and a ``label`` (0 or 1; others are
+    left out).
 
     ``pooling`` and ``ridge`` are the weights of the common covariance and of
     the identity.  With labels of one class only, every score is that class;
     with none, every score is one half.
     """
-    read = pandas_udf(lambda texts: texts.map(statistics), "array<double>")
     n = N_STATISTICS
     pairs = [(i, j) for i in range(n) for j in range(i, n)]
-    x = F.col("x")
-    rows = (labelled.where(F.col("label").isin(0, 1)).select("label", read("text").alias("x"))
-            .groupBy("label").agg(F.count("x").alias("n"), F.array(*[F.sum(x[i]) for i in range(n)]),
+    x = F.col("statistics")
+    rows = (labelled.where(F.col("label").isin(0, 1))
+            .groupBy("label").agg(F.count(x).alias("n"), F.array(*[F.sum(x[i]) for i in range(n)]),
                                   F.array(*[F.sum(x[i] * x[j]) for i, j in pairs]))
             .orderBy("label").collect())
     if len(rows) < 2:

@@ -101,15 +101,20 @@ def _labelled(spark, n: int, seed: int):
     return spark.createDataFrame(rows, "doc_id bigint, text string, label int")
 
 
+def _fit(labelled, **settings):
+    return quality.fit(labelled.select(
+        "label", quality.text_statistics("text").alias("statistics")), **settings)
+
+
 def test_classifier_tells_held_out_documents_apart(spark):
-    model = quality.fit(_labelled(spark, 400, 1))
+    model = _fit(_labelled(spark, 400, 1))
     scored = _labelled(spark, 300, 2).withColumn("score", quality.quality_score("text", model)).collect()
     assert sum((r.score >= 0.3) == r.label for r in scored) >= 0.97 * len(scored)
 
 
 def test_density_matches_the_textbook_formula(spark):
     docs = _labelled(spark, 200, 1)
-    model = quality.fit(docs, pooling=0.2, ridge=0.1)
+    model = _fit(docs, pooling=0.2, ridge=0.1)
     rows = [(quality.statistics(r.text), r.label) for r in docs.collect()]
     every = np.array([s for s, _ in rows])
     classes = [np.array([s for s, label in rows if label == k]) for k in (0, 1)]
@@ -129,9 +134,9 @@ def test_classifier_odd_rows(spark):
     docs = frame(spark, with_repeats(documents()))
     labels = docs.select("text", F.lit(1).alias("label"))
     for labelled, score in ((labels, 1.0), (labels.limit(0), 0.5)):
-        found = docs.select(quality.quality_score("text", quality.fit(labelled)).alias("s")).collect()
+        found = docs.select(quality.quality_score("text", _fit(labelled)).alias("s")).collect()
         assert {r.s for r in found} == {score}
-    model = quality.fit(_labelled(spark, 200, 1))
+    model = _fit(_labelled(spark, 200, 1))
     found = docs.select(quality.quality_score("text", model).alias("s")).collect()
     assert len(found) == docs.count() and all(0 <= r.s <= 1 for r in found)
 
