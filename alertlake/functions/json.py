@@ -46,6 +46,25 @@ def is_number(v: Column) -> Column:
     return F.coalesce(kind(v).rlike(NUMBER_KIND), F.lit(False))
 
 
+def integer_member(v: Column, path: str) -> Column:
+    """The member when it is a JSON number without fraction or exponent that fits 64
+    bits, else null."""
+    m = member(v, path)
+    return F.when(kind(m) == "BIGINT", F.variant_get(m, "$", "bigint"))
+
+
+def whole_value(text: Column) -> Column:
+    """The text as a variant; SQL null unless it is one JSON value and nothing else.
+
+    Spark's parsers ignore what follows the first value.  So the text is parsed as the
+    first of two array elements, and its own digest, which it can't contain, as the
+    second; that is found only if the text is one value.
+    """
+    digest = F.md5(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(both, "$[1]", "string") == digest, member(both, "$[0]"))
+
+
 def starts_object(text: Column) -> Column:
     """True when JSON text starts with an object (leading blanks allowed)."""
     return F.coalesce(text.rlike("^" + JSON_BLANKS + "\\{"), F.lit(False))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from alertlake.functions import json as J
 from alertlake.functions.hashing import (digest_prefix_int, fraction_threshold,
                                          seeded_digest)
 from alertlake.functions.text import fold_spacing_case, is_blank
@@ -12,6 +13,8 @@ from alertlake.functions.time import utc_date, utc_http_date
 from alertlake.sources.schemas import INCIDENT_COLUMNS
 
 ARRIVAL = ["fetched_at", "tile_order", "pos"]
+# Milliseconds since 1970 of the first and last moment that a timestamp can show.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def by_type(incidents: DataFrame, event_type: str, limit: int = 10) -> DataFrame:
@@ -170,6 +173,22 @@ def assert_integrity(incidents: DataFrame, sample: int = 20) -> None:
             + "; ".join(f"{r.rule} id={r.id} rows={r.rows}" for r in found))
 
 
+def with_raw_fields(incidents: DataFrame) -> DataFrame:
+    """Add details of the alert that only its raw payload holds, each null unless it has the
+    right JSON type."""
+    raw = F.try_parse_json(F.col("raw_data"))
+    millis = J.integer_member(raw, "$.pubMillis")
+    published = F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(millis))
+    return incidents.withColumns({
+        "published_at": published,
+        "reliability": J.integer_member(raw, "$.reliability"),
+        "confidence": J.integer_member(raw, "$.confidence"),
+        "report_rating": J.integer_member(raw, "$.reportRating"),
+        "road_type": J.integer_member(raw, "$.roadType"),
+        "description": J.text_member(raw, "$.reportDescription"),
+    })
+
+
 def daily_type_trend(events: DataFrame) -> DataFrame:
     """Events per (UTC day, type) with a running total per type over days.
 

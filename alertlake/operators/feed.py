@@ -32,23 +32,16 @@ MISSING, NOT_NUMBER, OUT_OF_RANGE = "missing", "not_number", "out_of_range"
 
 def _parsed(responses: DataFrame) -> DataFrame:
     """Add ``_valid`` (the body is one JSON object and nothing else), ``_am`` (its alerts
-    member) and ``_alerts`` (the alerts array, null unless alerts is an array).
-
-    Spark's parsers stop after the first JSON value and ignore what follows.  So the
-    body is parsed as the first of two array elements; the second is the body's own
-    digest, which no body can contain, and it is found only if the body is one value.
-    """
+    member) and ``_alerts`` (the alerts array, null unless alerts is an array)."""
     # A repeated member name is valid JSON; the last one counts.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    digest = F.md5(F.col("body"))
-    both = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), digest, F.lit('"]')))
-    whole = F.try_variant_get(F.col("_both"), "$[1]", "string") == digest
-    return (responses.withColumn("_both", both)
-            .withColumn("_valid", F.coalesce(whole, F.lit(False)) & J.starts_object(F.col("body")))
-            .withColumn("_am", F.when(F.col("_valid"), J.member(F.col("_both"), "$[0].alerts")))
+    body = F.col("body")
+    return (responses.withColumn("_v", J.whole_value(body))
+            .withColumn("_valid", F.col("_v").isNotNull() & J.starts_object(body))
+            .withColumn("_am", F.when(F.col("_valid"), J.member(F.col("_v"), "$.alerts")))
             .withColumn("_alerts", F.when(F.col("_valid"), F.from_json(
                 F.col("body"), "alerts ARRAY<VARIANT>")["alerts"]))
-            .drop("_both"))
+            .drop("_v"))
 
 
 def _status_ok():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from alertlake.operators import cache
 from alertlake.operators import requests as rq
+from alertlake.operators.replay import replay_policies
 from alertlake.session import fresh_path
 from alertlake.sources.schemas import ENTRIES
 from alertlake.sources.store import VersionedTable
@@ -103,6 +104,13 @@ def value_drift(spark: SparkSession, root: str) -> DataFrame:
     return cache.value_drift(Tables(spark, root).writes)
 
 
+def cache_policy_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Requests and hits of FIFO and LFU caches of each budgeted size."""
+    t = Tables(spark, root)
+    return replay_policies(rq.distinct_requests(t.requests),
+                           cache.current_entries(t.writes, t.budgets), t.budgets)
+
+
 def write_churn(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return cache.write_churn(t.writes, rq.distinct_requests(t.requests))

@@ -95,7 +95,7 @@ def compact(incidents: DataFrame, target_root: str, rows_per_file: int = ROWS_PE
     """Rewrite the store into fewer, larger files in arrival order and publish it.
 
     The new version is written to a fresh folder, checked against the source
-    row count (and the store's invariants), and only then made current.
+    row count, and only then made current.
     """
     spark = incidents.sparkSession
     rows = incidents.count()
@@ -106,6 +106,20 @@ def compact(incidents: DataFrame, target_root: str, rows_per_file: int = ROWS_PE
                                                       schema=INCIDENTS)
 
 
+def publish_store(version: DataFrame, store: VersionedTable) -> DataFrame:
+    """Make ``version`` the event store, or fail and leave readers where they are if it
+    breaks a rule of the store."""
+    return store.publish(version, schema=INCIDENTS, check=events.assert_integrity)
+
+
+def backfill_raw_fields(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Publish the event store with typed columns for details of the raw payload."""
+    stored = Tables(spark, root).incidents
+    stored.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    target = VersionedTable(spark, store_root or fresh_path(spark, "widened-store"))
+    return target.publish(events.with_raw_fields(stored))
+
+
 def compact_event_store(spark: SparkSession, root: str) -> DataFrame:
     return compact(Tables(spark, root).incidents, fresh_path(spark, "compacted-store"))
 

@@ -66,13 +66,14 @@ def appended_events(responses: DataFrame, stored: DataFrame) -> DataFrame:
 
 # ---- jobs over a table root -------------------------------------------------
 
-def feed_ingest_batch(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest the landed responses into a store whose base is the stored
-    incidents; returns the appended events."""
+def feed_ingest_batch(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Ingest the landed responses into the store at ``store_root`` (a new one if none is
+    given), whose base is the stored incidents; returns the appended events.  The same
+    landing appends nothing the second time."""
     t = Tables(spark, root)
-    work = fresh_path(spark, "ingest")
+    work = store_root or fresh_path(spark, "ingest")
     store = EventStore(spark, f"{work}/store", base_paths=(t.path("incidents"),))
-    result = ingest_landing(t.responses, store, f"{work}/out", batch_id=1)
+    result = ingest_landing(t.responses, store, f"{work}/out", store.next_batch())
     return result.appended.select(*INCIDENT_COLUMNS)
 
 

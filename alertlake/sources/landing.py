@@ -8,10 +8,41 @@ stream starts without inference and rejects files of another shape.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from alertlake.functions import json as J
 from alertlake.sources.schemas import REQUESTS, RESPONSES
 
+# Times in JSON landings: ISO 8601 with microseconds and offset.
+JSON_TIME = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def load_json_landing(spark: SparkSession, landing: str, table: str, quarantine: str) -> DataFrame:
+    """Add the feed answers in JSON text files, one object a line, to the typed responses
+    table at ``table`` and return the table.
+
+    An answer that the table has already, by poll time and sector, adds nothing.  Lines
+    that are not one complete object with both are written to ``quarantine`` as they stand.
+    """
+    lines = spark.read.text(landing).select(
+        "value", F.from_json("value", RESPONSES, JSON_TIME).alias("answer"),
+        (J.whole_value(F.col("value")).isNotNull() & J.starts_object(F.col("value"))).alias("whole"))
+    good = (F.col("whole") & F.col("answer.fetched_at").isNotNull()
+            & F.col("answer.tile_order").isNotNull())
+    lines.where(~good).select("value").write.mode("overwrite").text(quarantine)
+    key = ["fetched_at", "tile_order"]
+    answers = lines.where(good).select("answer.*").dropDuplicates(key)
+    try:
+        answers = answers.join(spark.read.schema(RESPONSES).parquet(table).select(*key), key, "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    answers.select("fetched_at", "tile_order", "http_status", "body", "landed_at").write.mode(
+        "append").parquet(table)
+    return spark.read.schema(RESPONSES).parquet(table)
+
 
 def read_landing(spark: SparkSession, path: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:

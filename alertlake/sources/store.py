@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -83,6 +84,12 @@ class EventStore:
             out = out.unionByName(p)
         return out
 
+    def next_batch(self) -> int:
+        """The number after the last batch, from 1."""
+        batches = self._batches()
+        last = batches.agg(F.max("batch_id")).first()[0] if batches is not None else None
+        return (last or 0) + 1
+
     def append(self, events: DataFrame, batch_id: int) -> DataFrame:
         """Write ``events`` as batch ``batch_id`` (replacing a failed attempt)."""
         path = self.batch_path(batch_id)
@@ -113,8 +120,11 @@ class VersionedTable:
         return reader.parquet(path)
 
     def publish(self, df: DataFrame, expected_rows: int | None = None,
-                schema: str | None = None) -> DataFrame:
-        """Write a new version, verify its row count, then switch readers to it."""
+                schema: str | None = None,
+                check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+        """Write a new version, verify its row count, then switch readers to it.
+
+        ``check`` gets the written version; if it raises, readers stay with the last one."""
         path = f"{self.root}/v-{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
@@ -124,6 +134,8 @@ class VersionedTable:
             if got != expected_rows:
                 raise RuntimeError(
                     f"refusing to publish {path}: {got} rows written, {expected_rows} expected")
+        if check:
+            check(written)
         pointer = f"{time.time_ns():020d} {path}"
         (self.spark.createDataFrame([(pointer,)], "value STRING").coalesce(1)
          .write.mode("append").text(f"{self.root}/{POINTER}"))
