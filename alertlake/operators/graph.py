@@ -65,6 +65,24 @@ def link_pairs(points: DataFrame, max_km: float, max_minutes: float,
     return pairs.where(keep).select("src", "dst")
 
 
+def same_point_links(points: DataFrame, max_minutes: float) -> tuple[DataFrame, DataFrame]:
+    """Links among reports at exactly one point, and the reports that stand for them.
+
+    Reports of one kind, point and time bucket all link, so each is tied to the
+    smallest id among them.  For links to others the earliest and the latest suffice:
+    whatever is close enough in time to any of them is so to one of these two.
+    """
+    bucket = F.floor(F.unix_micros("ts") / int(max_minutes * 60 * 1_000_000))
+    place = ["kind", "lon", "lat", "bucket"]
+    row = F.struct("ts", "id")
+    groups = (points.withColumn("bucket", bucket).groupBy(*place)
+              .agg(F.min("id").alias("src"), F.min(row).alias("early"), F.max(row).alias("late")))
+    ends = groups.select("kind", "lon", "lat", F.explode(F.array_distinct(
+        F.array("early", "late"))).alias("end")).select("end.id", "kind", "lon", "lat", "end.ts")
+    members = points.withColumn("bucket", bucket).join(groups.select(*place, "src"), place)
+    return members.where("src != id").select("src", F.col("id").alias("dst")), ends
+
+
 def _undirected(edges: DataFrame) -> DataFrame:
     e = edges.select(F.col("src").alias("u"), F.col("dst").alias("v"))
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))) \
@@ -130,7 +148,8 @@ def duplicate_groups(incidents: DataFrame, max_km: float = 0.1,
         "id", F.col("event_type").alias("kind"), "lon", "lat", F.col("fetched_at").alias("ts"))
     linkable = pts.where(F.col("kind").isNotNull() & F.col("lon").isNotNull()
                          & F.col("lat").isNotNull())
-    edges = link_pairs(linkable, max_km, max_minutes)
+    same, ends = same_point_links(linkable, max_minutes)
+    edges = same.unionByName(link_pairs(ends, max_km, max_minutes))
     labels = component_labels(pts, edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (labels.join(sizes, "label")

@@ -229,3 +229,19 @@ def test_duplicate_groups_chain_within_distance_and_time(spark):
            for r in duplicate_groups(spark.createDataFrame(full, INCIDENTS)).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1),
                    "e": ("e", 1), "f": ("f", 1)}
+
+
+def test_many_reports_at_one_point_give_few_links(spark):
+    """20,000 reports at one point within an hour, next to a few others."""
+    from pyspark.sql import functions as F
+
+    from alertlake.operators.graph import duplicate_groups, link_pairs, same_point_links
+    crowd = spark.range(20_000).select(
+        F.format_string("%05d", "id").alias("id"), F.lit("JAM").alias("kind"), F.lit(-70.6).alias("lon"),
+        F.lit(-33.4).alias("lat"), F.timestamp_seconds(F.lit(1_772_445_600) + F.col("id") % 3600).alias("ts"))
+    near = crowd.limit(50).select(F.concat(F.lit("n"), "id").alias("id"), "kind",
+                                  (F.col("lon") + 0.0001).alias("lon"), "lat", "ts")
+    same, ends = same_point_links(crowd.unionByName(near), 60.0)
+    assert same.count() + link_pairs(ends, 0.1, 60.0).count() < 1.1 * 20_050
+    events = crowd.unionByName(near).withColumnsRenamed({"kind": "event_type", "ts": "fetched_at"})
+    assert {tuple(r)[1:] for r in duplicate_groups(events).collect()} == {("00000", 20_050)}
