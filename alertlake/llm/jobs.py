@@ -89,7 +89,7 @@ def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """The order in which training reads all documents, small sources more than once."""
     docs = _table(spark, root, "documents").select("doc_id", "source")
     return mixing.mix_sources(docs).select(
-        "doc_id", "mix.source", "mix.position", "mix.block", "mix.pass")
+        "row.doc_id", "mix.source", "mix.position", "mix.block", "mix.pass")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

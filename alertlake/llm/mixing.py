@@ -59,7 +59,7 @@ def one_period(share: dict[str, int]) -> dict[str, list[int]]:
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.8,
                 block_rows: int = 64) -> DataFrame:
-    """All rows of ``docs`` in mixed order, with a struct ``mix`` added.
+    """All rows of ``docs`` in mixed order, each as a struct ``row`` beside a struct ``mix``.
 
     ``mix`` holds ``position``, ``block`` (the slot), ``pass`` (0 when the row is
     read for the first time) and ``source``.  Every row is in the result at least
@@ -115,4 +115,4 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     mix = F.struct((F.col("_slot") * block_rows + F.col("_number") % block_rows).alias("position"),
                    F.col("_slot").alias("block"), F.col("_pass").alias("pass"),
                    F.col("_source").alias("source"))
-    return placed.select("_row.*", mix.alias("mix")).sortWithinPartitions("mix.position")
+    return placed.select(F.col("_row").alias("row"), mix.alias("mix")).sortWithinPartitions("mix.position")

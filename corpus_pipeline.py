@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents in mixed order; small sources are read again until the largest ends."""
-    return mixing.mix_sources(docs).select(docs.columns)
+    return mixing.mix_sources(docs).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -59,20 +59,20 @@ def test_mixing_keeps_all_rows_in_scheduled_order(spark, tmp_path):
     weights = {"big": 4, "s0": 2, "s1": 1, "s2": 1, "s3": 1, "s4": 1}
     mixing.mix_sources(frame(spark, rows), weights, block_rows=8).write.parquet(f"{tmp_path}/m")
     found = spark.read.parquet(f"{tmp_path}/m").orderBy("mix.position").collect()
-    first = Counter(r.doc_id for r in found if r.mix["pass"] == 0)
+    first = Counter(r.row.doc_id for r in found if r.mix["pass"] == 0)
     assert first == Counter(range(6000))
-    assert all(tuple(r)[:7] == rows[r.doc_id] for r in found)
+    assert all(tuple(r.row) == rows[r.row.doc_id] for r in found)
     assert len({r.mix.position for r in found}) == len(found)
     done = Counter()
     for n, r in enumerate(found, 1):
-        done[r.source] += 1
+        done[r.mix.source] += 1
         assert all(abs(done[s] - n * w / 10) <= 2 * 8 for s, w in weights.items())
 
 
 def test_mixing_odd_rows(spark):
     rows = with_repeats(documents())
     found = mixing.mix_sources(frame(spark, rows)).collect()
-    assert Counter(tuple(r)[:7] for r in found if r.mix["pass"] == 0) == Counter(rows)
+    assert Counter(tuple(r.row) for r in found if r.mix["pass"] == 0) == Counter(rows)
 
 
 def test_empty_tables(spark):
