@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from alertlake.operators import requests as rq
 from alertlake.operators.model import train_hit_model
+from alertlake.operators.synthetic import request_log
 from alertlake.sources.tables import Tables
 
 
@@ -84,3 +85,9 @@ def hit_prediction_model(spark: SparkSession, root: str) -> DataFrame:
     """Held-out metrics and coefficients of the hit classifier."""
     _, metrics = train_hit_model(_reqs(spark, root))
     return metrics
+
+
+def synthetic_request_log(spark: SparkSession, root: str, n: int = 100_000,
+                          seed: int = 42) -> DataFrame:
+    """``n`` made-up requests for each workload that ask for stored events."""
+    return request_log(Tables(spark, root).incidents, n, seed)
