@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PERIOD = 1000
-PARTS = 16_384  # hash parts of each source that are numbered and placed by themselves
+PARTS = 65_536  # hash parts that are numbered and placed by themselves, dealt to sources by size
 
 
 def shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
@@ -58,7 +58,7 @@ def one_period(share: dict[str, int]) -> dict[str, list[int]]:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.8,
-                block_rows: int = 64) -> DataFrame:
+                block_rows: int = 64, max_passes: int = 64) -> DataFrame:
     """All rows of ``docs`` in mixed order, each as a struct ``row`` beside a struct ``mix``.
 
     ``mix`` holds ``position``, ``block`` (the slot), ``pass`` (0 when the row is
@@ -69,12 +69,13 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     Reads ``doc_id`` and ``source``; a null source counts as the empty name.
     Without ``weights`` a source counts by its rows to the power ``flatten``, so
     small sources are seen more often than their size; sources that ``weights``
-    leaves out get the smallest weight in it.  The number of sources must fit
-    the driver; rows are never gathered by source.
+    leaves out get the smallest weight in it.  A source that was read ``max_passes``
+    times ends early, and its later slots stay empty.  The number of sources must
+    fit the driver; rows are never gathered by source.
     """
     name = F.coalesce(F.col("source"), F.lit("")).alias("_source")
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("_part")
-    counts = docs.select(name, part).groupBy("_source", "_part").agg(
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("_cell")
+    counts = docs.select(name, cell).groupBy("_source", "_cell").agg(
         F.count(F.lit(1)).alias("_rows"))
     rows = {r[0]: r[1] for r in counts.groupBy("_source").agg(F.sum("_rows")).collect()}
     if weights:
@@ -85,9 +86,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     slots = one_period(share)
     period = sum(share.values())
     blocks = max((Fraction(n, share[s]) for s, n in rows.items()), default=0)
+    total = sum(rows.values())
     sources = F.broadcast(docs.sparkSession.createDataFrame(  # PERIOD slots in all
-        [(s, n, ceil(blocks * share[s]), slots[s]) for s, n in sorted(rows.items())],
-        "_source string, _size bigint, _wanted bigint, _slots array<int>"))
+        [(s, n, min(ceil(blocks * share[s]), max_passes * n), max(1, PARTS * n // total), slots[s])
+         for s, n in sorted(rows.items())],
+        "_source string, _size bigint, _wanted bigint, _parts bigint, _slots array<int>"))
+    part = F.floor(F.col("_cell") * F.col("_parts") / PARTS).cast("int").alias("_part")
 
     def slot(number: Column) -> Column:
         block, of = F.floor(number / block_rows), F.size("_slots")
@@ -97,14 +101,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     # The parts of a source follow one another; each is numbered by itself.
     before = F.sum("_rows").over(Window.partitionBy("_source").orderBy("_part")) - F.col("_rows")
     passes = F.sequence(F.lit(0), F.ceil(F.col("_wanted") / F.col("_size")).cast("int") - 1)
-    starts = (counts.select("_source", "_part", before.alias("_before")).join(sources, "_source")
+    parts = counts.join(sources, "_source").groupBy("_source", part).agg(F.sum("_rows").alias("_rows"))
+    starts = (parts.select("_source", "_part", before.alias("_before")).join(sources, "_source")
               .select("*", F.explode(passes).alias("_pass"))
               .withColumn("_first", F.col("_before") + F.col("_pass") * F.col("_size"))
               .where(F.col("_first") < F.col("_wanted"))
               .select("_source", "_part", "_pass", "_first", slot(F.col("_first")).alias("_zone")))
 
-    # ``starts`` has at most PARTS rows for each pass over a source.
-    near = (docs.select(F.struct("*").alias("_row"), name, part)
+    # ``starts`` has at most PARTS rows and one for each source, times ``max_passes``.
+    near = (docs.select(F.struct("*").alias("_row"), name, cell)
+            .join(sources.select("_source", "_parts"), "_source").select("_row", "_source", part)
             .join(F.broadcast(starts), ["_source", "_part"]).repartitionByRange("_zone"))
     order = (Window.partitionBy("_zone", "_source", "_part", "_pass")
              .orderBy(F.xxhash64("_row.doc_id"), "_row.doc_id"))

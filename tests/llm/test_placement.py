@@ -69,6 +69,12 @@ def test_mixing_keeps_all_rows_in_scheduled_order(spark, tmp_path):
         assert all(abs(done[s] - n * w / 10) <= 2 * 8 for s, w in weights.items())
 
 
+def test_a_tiny_source_is_not_read_without_end(spark):
+    rows = [(i, "t", "en", "big" if i else "tiny", 1, None, None) for i in range(3000)]
+    found = mixing.mix_sources(frame(spark, rows), {"big": 1, "tiny": 1}, block_rows=8, max_passes=5)
+    assert Counter(r.row.doc_id for r in found.collect()) == Counter([*range(3000), 0, 0, 0, 0])
+
+
 def test_mixing_odd_rows(spark):
     rows = with_repeats(documents())
     found = mixing.mix_sources(frame(spark, rows)).collect()
