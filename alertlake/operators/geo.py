@@ -7,11 +7,13 @@ filtering.
 
 from __future__ import annotations
 
+from math import atan2, degrees, hypot
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from alertlake.functions.geo import (EARTH_RADIUS_KM, grid_cell, haversine_km,
-                                     in_rectangle, radius_box)
+                                     in_rectangle, radius_box, unit_vector)
 
 
 def check_rectangle(top: float, bottom: float, left: float, right: float) -> None:
@@ -110,6 +112,8 @@ def kmeans_hotspots(incidents: DataFrame, k: int = 5, seed: int = 42,
                     max_iter: int = 30) -> DataFrame:
     """Cluster event points into ``k`` centres with distributed k-means (k-means||).
 
+    Points are placed on the globe in km, so a degree of longitude counts for as much
+    as its length at that latitude.
     Returns one row per centre: cluster, centre lon/lat, events assigned,
     and mean and max distance (km) of its events to the centre.
     """
@@ -117,11 +121,14 @@ def kmeans_hotspots(incidents: DataFrame, k: int = 5, seed: int = 42,
     from pyspark.ml.feature import VectorAssembler
 
     pts = incidents.select("lon", "lat").where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    feats = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(pts)
+    x, y, z = (EARTH_RADIUS_KM * c for c in unit_vector(F.col("lon"), F.col("lat")))
+    feats = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(
+        pts.withColumns({"x": x, "y": y, "z": z}))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster").fit(feats)
     centres = incidents.sparkSession.createDataFrame(
-        [(i, float(c[0]), float(c[1])) for i, c in enumerate(model.clusterCenters())],
+        [(i, degrees(atan2(y, x)), degrees(atan2(z, hypot(x, y))))
+         for i, (x, y, z) in enumerate(model.clusterCenters())],
         "cluster INT, centre_lon DOUBLE, centre_lat DOUBLE")
     assigned = model.transform(feats).join(F.broadcast(centres), "cluster")
     d = haversine_km(F.col("lon"), F.col("lat"), F.col("centre_lon"), F.col("centre_lat"))

@@ -9,6 +9,7 @@ import math
 import pandas as pd
 import pytest
 
+from alertlake.operators import geo as geo_operators
 from alertlake.plans import events, feed, geo
 from alertlake.plans import requests as rq
 from tests.conftest import data_dir, duck
@@ -150,3 +151,11 @@ def test_location_clusters_cover_all_events(spark):
     rows = geo.location_clusters(spark, root).collect()
     assert len(rows) == 5
     assert sum(r.events for r in rows) == pd.read_parquet(f"{root}/incidents.parquet").shape[0]
+
+
+def test_clusters_measure_longitude_by_its_length(spark):
+    """Made-up points near 80 degrees north: 1 degree of latitude parts them, not 3 of longitude."""
+    points = [(lon, lat) for lat in (80.0, 81.0) for lon in (178.5, 179.5, -179.5, -178.5)] * 5
+    found = geo_operators.kmeans_hotspots(spark.createDataFrame(points, "lon double, lat double"), k=2)
+    assert sorted(round(r.centre_lat) for r in found.collect()) == [80, 81]
+    assert all(abs(abs(r.centre_lon) - 180) < 1e-6 and r.max_km < 40 for r in found.collect())
