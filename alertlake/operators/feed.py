@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from alertlake.functions import json as J
 from alertlake.functions.geo import valid_point
+from alertlake.functions.time import MICROS_PER_HOUR, seconds_between, utc_date, utc_floor
 
 ARRIVAL = ["fetched_at", "tile_order", "pos"]
 RESPONSE_KEY = ["fetched_at", "tile_order"]
@@ -201,16 +202,19 @@ def insert_outcomes(outcomes: DataFrame, sights: DataFrame, appended: DataFrame)
 def alert_lifetimes(valid: DataFrame) -> DataFrame:
     """First and last cycle, cycles, sightings and sectors per non-null id.
 
-    Sightings are counted by distinct arrival key, so a response delivered
-    twice does not count its alerts twice.
+    Sightings of one cycle are collected as a set, at most one alert's entries in
+    each sector's answer, so a response delivered twice does not count twice.
     """
     return (valid.where(F.col("id").isNotNull())
+            .groupBy("id", "fetched_at")
+            .agg(F.collect_set(F.struct("tile_order", "pos")).alias("_seen"))
             .groupBy("id")
             .agg(F.min("fetched_at").alias("first_seen"),
                  F.max("fetched_at").alias("last_seen"),
-                 F.count_distinct("fetched_at").alias("cycles"),
-                 F.count_distinct(*ARRIVAL).alias("sightings"),
-                 F.count_distinct("tile_order").alias("tiles")))
+                 F.count(F.lit(1)).alias("cycles"),
+                 F.sum(F.size("_seen")).alias("sightings"),
+                 F.size(F.array_distinct(F.flatten(F.collect_set("_seen.tile_order"))))
+                 .cast("bigint").alias("tiles")))
 
 
 def alert_revisions(valid: DataFrame) -> DataFrame:
@@ -239,7 +243,6 @@ def edge_double_reports(valid: DataFrame) -> DataFrame:
 
 def feed_health_hourly(outcomes: DataFrame) -> DataFrame:
     """Outcome counts and alerts per (UTC hour, sector)."""
-    from alertlake.functions.time import MICROS_PER_HOUR, utc_floor
     o = F.col("outcome")
     return (outcomes.withColumn("hour", utc_floor(F.col("fetched_at"), MICROS_PER_HOUR))
             .groupBy("hour", "tile_order")
@@ -253,7 +256,6 @@ def feed_health_hourly(outcomes: DataFrame) -> DataFrame:
 
 def landing_delay(responses: DataFrame, late_after_s: float = 3600.0) -> DataFrame:
     """Per sector: responses, mean and max delay from poll to landing, late count."""
-    from alertlake.functions.time import seconds_between
     delay = seconds_between(F.col("landed_at"), F.col("fetched_at"))
     return (responses.select(*RESPONSE_KEY, "landed_at")
             .dropDuplicates(RESPONSE_KEY)
@@ -271,7 +273,6 @@ def approx_distinct_alerts_daily(valid: DataFrame, lg_k: int = 16) -> DataFrame:
     DataSketches HLL (2**lg_k buckets, about 0.4% relative standard error at
     lg_k 16); daily sketches can be merged into weekly or monthly counts.
     """
-    from alertlake.functions.time import utc_date
     return (valid.where(F.col("id").isNotNull())
             .groupBy(utc_date(F.col("fetched_at")).alias("day"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("double")

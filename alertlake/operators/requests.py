@@ -11,6 +11,8 @@ bounds those groups.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,17 +148,18 @@ def approx_distinct_keys(reqs: DataFrame, lg_k: int = 16) -> DataFrame:
 
 
 def heavy_keys(reqs: DataFrame, share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``share`` of their workload's keyed requests.
+    """Keys that take at least ``share`` of their workload's keyed requests, with counts.
 
-    Counts are exact: a partial aggregate per key keeps memory bounded per
-    task and spills when needed, and the threshold compares integers.
+    A frequent-items sketch follows a fixed number of keys per workload, so memory is
+    bounded at any log size.  Its counts are never too low, and too high by about a
+    hundredth of ``share`` at most: no heavy key is missed.
     """
-    per_key = key_hits(reqs).select("workload", "item_key", "requests")
-    totals = per_key.groupBy("workload").agg(F.sum("requests").alias("_n"))
-    bp = int(round(share * 1_000_000))
-    return (per_key.join(F.broadcast(totals), "workload")
-            .where(F.col("requests") * 1_000_000 >= F.col("_n") * bp)
-            .select("workload", "item_key", F.col("requests").alias("est_requests")))
+    top = F.expr(f"approx_top_k(item_key, {ceil(1.1 / share)}, {ceil(200 / share)})")
+    sketched = (reqs.where("item_key IS NOT NULL").groupBy("workload")
+                .agg(F.count(F.lit(1)).alias("_n"), top.alias("_top")))
+    return (sketched.select("workload", "_n", F.inline("_top").alias("item_key", "est_requests"))
+            .where(F.col("est_requests") * 1_000_000 >= F.col("_n") * round(share * 1_000_000))
+            .drop("_n"))
 
 
 POPULARITY_BUCKETS = [(1, 1, "1"), (2, 3, "2-3"), (4, 10, "4-10"), (11, 100, "11-100")]

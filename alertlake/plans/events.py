@@ -12,10 +12,10 @@ from alertlake.plans.feed import appended_events
 from alertlake.session import fresh_path
 from alertlake.sources.schemas import INCIDENT_COLUMNS, INCIDENTS
 from alertlake.sources.store import VersionedTable
-from alertlake.sources.tables import Tables
+from alertlake.sources.tables import Tables, stored_size
 
-# Target rows per file when a job rewrites the store.
-ROWS_PER_FILE = 1_000_000
+# Target size of the files when a job rewrites the store.
+BYTES_PER_FILE = 256 << 20
 
 
 def event_api_by_type(spark: SparkSession, root: str, event_type: str = "ACCIDENT",
@@ -91,15 +91,15 @@ def daily_type_trend(spark: SparkSession, root: str) -> DataFrame:
                                                       "running_events")
 
 
-def compact(incidents: DataFrame, target_root: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(incidents: DataFrame, target_root: str, bytes_per_file: int = BYTES_PER_FILE) -> DataFrame:
     """Rewrite the store into fewer, larger files in arrival order and publish it.
 
     The new version is written to a fresh folder, checked against the source
     row count, and only then made current.
     """
     spark = incidents.sparkSession
-    rows = incidents.count()
-    files = max(1, min(len(incidents.inputFiles()) or 1, ceil(rows / rows_per_file)))
+    rows, files, size = stored_size(incidents)
+    files = max(1, min(files, ceil(size / bytes_per_file)))
     laid_out = (incidents.repartitionByRange(files, "fetched_at", "tile_order", "pos")
                 .sortWithinPartitions("fetched_at", "tile_order", "pos"))
     return VersionedTable(spark, target_root).publish(laid_out, expected_rows=rows,

@@ -12,9 +12,9 @@ from alertlake.operators import geo
 from alertlake.operators.graph import duplicate_groups
 from alertlake.session import fresh_path
 from alertlake.sources.schemas import INCIDENT_COLUMNS, INCIDENTS
-from alertlake.sources.tables import Tables
+from alertlake.sources.tables import Tables, stored_size
 
-ROWS_PER_FILE = 1_000_000
+BYTES_PER_FILE = 256 << 20
 
 
 def events_in_bbox(spark: SparkSession, root: str, top: float = -33.40, bottom: float = -33.50,
@@ -54,16 +54,16 @@ def location_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 42
 
 
 def write_geo_clustered(spark: SparkSession, root: str, cell_deg: float = 0.1,
-                        rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+                        bytes_per_file: int = BYTES_PER_FILE) -> DataFrame:
     """Rewrite the store to a new path laid out by grid cell.
 
     Range partitioning on the cell and the point gives each file a compact area,
-    several files to a crowded cell, and sorting inside files tightens the lon/lat statistics Parquet
-    uses to skip row groups for rectangle and distance queries.
+    several files to a crowded cell, and sorting inside files tightens the lon/lat
+    statistics Parquet uses to skip row groups for rectangle and distance queries.
     """
     src = Tables(spark, root).incidents
-    rows = src.count()
-    files = max(1, ceil(rows / rows_per_file))
+    rows, _, size = stored_size(src)
+    files = max(1, ceil(size / bytes_per_file))
     laid_out = (geo.with_grid_cells(src, cell_deg)
                 .repartitionByRange(files, "cell_x", "cell_y", "lon", "lat")
                 .sortWithinPartitions("cell_x", "cell_y", "lon", "lat"))
@@ -86,7 +86,6 @@ def publish_partitioned(tagged: DataFrame, path: str) -> DataFrame:
     """
     (tagged.hint("rebalance", "day", "sector_tile")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", ROWS_PER_FILE)
      .partitionBy("day", "sector_tile").parquet(path))
     return tagged.sparkSession.read.schema(PUBLISHED).parquet(path)
 

@@ -8,6 +8,7 @@ time instead of producing nulls.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from alertlake.sources.schemas import SCHEMAS
 
@@ -21,6 +22,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stored_size(table: DataFrame) -> tuple[int, int, int]:
+    """Rows, files and bytes of a table that is read from files."""
+    files = table.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+        F.count(F.lit(1)).alias("rows"))
+    total = files.agg(F.sum("rows"), F.count(F.lit(1)), F.sum("file_size")).first()
+    return total[0] or 0, total[1], total[2] or 0
+
+
 class Tables:
     """Lazy access to the tables of one root: ``Tables(spark, root).requests``."""
 

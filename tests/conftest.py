@@ -1,7 +1,8 @@
 """Shared fixtures: one local Spark session, DuckDB over the same tables, and
 a row-set comparison that tolerates float rounding.
 
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
+The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.  It may also hold
+"odd", a small copy of the tables with more nulls and repeated rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,10 @@ TABLES = ["sectors", "budgets", "responses", "incidents", "requests", "writes"]
 
 
 def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+    path = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    if name == "odd" and not os.path.isdir(path):
+        pytest.skip("no tables with odd rows")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -124,6 +124,29 @@ def test_rewrites_keep_every_row(spark):
     assert {r.id: r.sector_tile for r in published.collect()} == tagged
 
 
+def test_rewrites_size_files_by_bytes(spark, tmp_path):
+    """2,000 made-up events in one grid cell, stored in eight files."""
+    from pyspark.sql import functions as F
+
+    from alertlake.sources.schemas import INCIDENTS
+    from alertlake.sources.tables import Tables, stored_size
+    number = F.col("id")
+    values = {"id": number.cast("string"), "raw_data": F.sha2(number.cast("string"), 512),
+              "lon": -70.65 + number / 1e6, "lat": F.lit(-33.45), "pos": number.cast("int")}
+    empty = spark.createDataFrame([], INCIDENTS)
+    spark.range(0, 2000, 1, 8).select(*[
+        values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in empty.schema
+    ]).write.parquet(f"{tmp_path}/incidents.parquet")
+    stored = Tables(spark, str(tmp_path)).incidents
+    rows, files, size = stored_size(stored)
+    assert (rows, files) == (2000, 8)
+    clustered = geo.write_geo_clustered(spark, str(tmp_path), bytes_per_file=size // 5)
+    assert stored_size(clustered)[:2] == (2000, 6)
+    assert stored_size(events.compact(stored, f"{tmp_path}/large"))[:2] == (2000, 1)
+    assert stored_size(events.compact(stored, f"{tmp_path}/small", bytes_per_file=1))[1] <= 8
+    assert stored_size(events.compact(stored.where("id < 0"), f"{tmp_path}/none"))[0] == 0
+
+
 def test_export_documents(spark):
     root = data_dir("odd")
     inc = pd.read_parquet(f"{root}/incidents.parquet")
