@@ -53,8 +53,8 @@ def integer_member(v: Column, path: str) -> Column:
     return F.when(kind(m) == "BIGINT", F.variant_get(m, "$", "bigint"))
 
 
-def whole_value(text: Column) -> Column:
-    """The text as a variant; SQL null unless it is one JSON value and nothing else.
+def is_whole_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else.
 
     Spark's parsers ignore what follows the first value.  So the text is parsed as the
     first of two array elements, and its own digest, which it can't contain, as the
@@ -62,7 +62,7 @@ def whole_value(text: Column) -> Column:
     """
     digest = F.md5(text)
     both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    return F.when(F.try_variant_get(both, "$[1]", "string") == digest, member(both, "$[0]"))
+    return F.coalesce(F.try_variant_get(both, "$[1]", "string") == digest, F.lit(False))
 
 
 def starts_object(text: Column) -> Column:

@@ -12,7 +12,7 @@ sector, index in the alerts array.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions import json as J
@@ -31,44 +31,46 @@ SIGHTING_COLUMNS = ["fetched_at", "tile_order", "pos", "id", "event_type", "subt
 MISSING, NOT_NUMBER, OUT_OF_RANGE = "missing", "not_number", "out_of_range"
 
 
-def _parsed(responses: DataFrame) -> DataFrame:
-    """Add ``_valid`` (the body is one JSON object and nothing else), ``_am`` (its alerts
-    member) and ``_alerts`` (the alerts array, null unless alerts is an array)."""
-    # A repeated member name is valid JSON; the last one counts.
+def _allow_repeated_members(responses: DataFrame) -> None:
+    """A repeated member name is valid JSON; the last one counts."""
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    body = F.col("body")
-    return (responses.withColumn("_v", J.whole_value(body))
-            .withColumn("_valid", F.col("_v").isNotNull() & J.starts_object(body))
-            .withColumn("_am", F.when(F.col("_valid"), J.member(F.col("_v"), "$.alerts")))
-            .withColumn("_alerts", F.when(F.col("_valid"), F.from_json(
-                F.col("body"), "alerts ARRAY<VARIANT>")["alerts"]))
-            .drop("_v"))
 
 
-def _status_ok():
+def status_ok() -> Column:
     return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
 
 
+def alert_count(body: Column) -> Column:
+    """Elements of the body's alerts array: 0 when alerts is absent or null, SQL null when
+    the body is not one JSON object or alerts is something else."""
+    array = F.from_json(body, "alerts ARRAY<VARIANT>")["alerts"]
+    alerts = F.from_json(body, "alerts VARIANT")["alerts"]
+    return F.when(J.starts_object(body) & J.is_whole_value(body),
+                  F.coalesce(F.array_size(array), F.when(alerts.isNull() | J.is_json_null(alerts), 0)))
+
+
 def classify(responses: DataFrame) -> DataFrame:
-    """Add ``_alerts`` (array of variants), ``outcome`` and ``alerts``."""
-    am, arr = F.col("_am"), F.col("_alerts")
-    bad_alerts = am.isNotNull() & ~J.is_json_null(am) & arr.isNull()
-    no_alerts = am.isNull() | J.is_json_null(am) | (F.size(arr) == 0)
-    outcome = (F.when(~_status_ok(), F.lit(HTTP_ERROR))
-               .when(~F.col("_valid") | bad_alerts, F.lit(MALFORMED))
-               .when(no_alerts, F.lit(EMPTY))
+    """Add ``outcome`` and ``alerts``, the number of alerts in an ok response."""
+    _allow_repeated_members(responses)
+    count = F.col("_count")
+    outcome = (F.when(~status_ok(), F.lit(HTTP_ERROR))
+               .when(count.isNull(), F.lit(MALFORMED))
+               .when(count == 0, F.lit(EMPTY))
                .otherwise(F.lit(OK)))
-    return (_parsed(responses).withColumn("outcome", outcome)
-            .withColumn("alerts", F.when(F.col("outcome") == OK, F.size("_alerts"))
-                        .otherwise(F.lit(0)).cast("int"))
-            .drop("_valid", "_am"))
+    return (responses.withColumn("_count", F.when(status_ok(), alert_count(F.col("body"))))
+            .withColumns({"outcome": outcome, "alerts": F.coalesce(count, F.lit(0))})
+            .drop("_count"))
 
 
-def ok_responses(responses: DataFrame) -> DataFrame:
-    """Responses classified ok: a valid JSON object with a non-empty alerts array."""
-    ok = (_status_ok() & F.col("_valid")
-          & F.coalesce(F.size(F.col("_alerts")) > 0, F.lit(False)))
-    return _parsed(responses).where(ok).drop("_valid", "_am")
+def members_of_array(responses: DataFrame, name: str, condition: Column) -> DataFrame:
+    """``pos`` and ``element`` of an array in the bodies that meet a condition.
+
+    The generator checks and splits the body itself: a filter on either in front of it
+    would parse every body several times.
+    """
+    _allow_repeated_members(responses)
+    array = F.from_json(F.col("body"), f"{name} ARRAY<VARIANT>")[name]
+    return responses.select(*RESPONSE_KEY, F.posexplode(F.when(condition, array)).alias("pos", "element"))
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -91,18 +93,15 @@ def sightings(responses: DataFrame) -> DataFrame:
     valid).  A response delivered twice yields its sightings twice; callers
     that emit sightings drop copies on the arrival key.
     """
-    # Splitting the alerts array straight from the text is much cheaper than
-    # casting the parsed body to an array of variants.
-    exploded = (ok_responses(responses)
-                .select("fetched_at", "tile_order", F.posexplode("_alerts").alias("pos", "_a"))
-                .withColumn("raw_data", F.to_json(F.col("_a")))
-                .withColumn("_x", J.member(F.col("_a"), "$.location.x"))
-                .withColumn("_y", J.member(F.col("_a"), "$.location.y")))
-    a, x, y = F.col("_a"), F.col("_x"), F.col("_y")
+    body, a, x, y = F.col("body"), F.col("element"), F.col("_x"), F.col("_y")
+    answered = status_ok() & J.starts_object(body) & J.is_whole_value(body)
+    exploded = (members_of_array(responses, "alerts", answered)
+                .withColumn("raw_data", F.to_json(a))
+                .withColumn("_x", J.member(a, "$.location.x"))
+                .withColumn("_y", J.member(a, "$.location.y")))
     lon = F.when(J.is_number(x), F.variant_get(x, "$", "double"))
     lat = F.when(J.is_number(y), F.variant_get(y, "$", "double"))
-    missing = (~J.starts_object(F.col("raw_data")) | x.isNull() | y.isNull()
-               | J.is_json_null(x) | J.is_json_null(y))
+    missing = x.isNull() | y.isNull() | J.is_json_null(x) | J.is_json_null(y)
     reason = (F.when(missing, F.lit(MISSING))
               .when(~J.is_number(x) | ~J.is_number(y), F.lit(NOT_NUMBER))
               .when(~valid_point(lon, lat), F.lit(OUT_OF_RANGE)))

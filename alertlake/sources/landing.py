@@ -28,7 +28,7 @@ def load_json_landing(spark: SparkSession, landing: str, table: str, quarantine:
     """
     lines = spark.read.text(landing).select(
         "value", F.from_json("value", RESPONSES, JSON_TIME).alias("answer"),
-        (J.whole_value(F.col("value")).isNotNull() & J.starts_object(F.col("value"))).alias("whole"))
+        (J.is_whole_value(F.col("value")) & J.starts_object(F.col("value"))).alias("whole"))
     good = (F.col("whole") & F.col("answer.fetched_at").isNotNull()
             & F.col("answer.tile_order").isNotNull())
     lines.where(~good).select("value").write.mode("overwrite").text(quarantine)
