@@ -1,14 +1,19 @@
 """Interleaving sources so that every stretch of the corpus has the target mixture.
 
-The rows of each source form blocks of equal size.  Block j of a source with
-weight w may start at slot (j - 1) / w and must be placed by slot j / w: the
-windows of Pfair scheduling.  Placing the released block with the earliest
-deadline in each slot meets them all, so at any point each source is less than
-one block away from its share.
-
-With weights of ``PERIOD`` ths the schedule repeats, so one period is planned
-and any block finds its slot by arithmetic.  The corpus ends when the last
-source has been read in full; sources that end earlier are read again.
+The rows of each source form blocks of equal size, and each block gets a slot by
+Pfair scheduling, which keeps every source close to its share of the slots at any
+point.  Between two sources such a schedule is plain arithmetic: block j of a
+source with share r stands in slot (j + 1/2) / r, rounded down.  More sources form
+a binary tree in which the lightest are joined first.  Each fork shares the slots
+it is given between its two sides, so a block finds its slot on the way from its
+source to the root, whatever the number of sources and however small a weight.
+
+A fork adds half a block of deviation at most, of which a source bears its part.
+Two forks up the weight has at least doubled, so all forks together add less than
+two blocks.
+
+The corpus ends when the last source has been read in full; sources that end
+earlier are read again.
 """
 
 from __future__ import annotations
@@ -20,41 +25,38 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = 1000
+UNITS = 2**31  # a fork's shares are counted in these: the most whose products fit a bigint
 PARTS = 65_536  # hash parts that are numbered and placed by themselves, dealt to sources by size
 
 
-def shares(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Whole numbers in proportion to the weights, each at least 1, that add up to
-    ``period``, or to the number of sources if that is larger."""
-    period = max(period, len(weights))
-    total = sum(weights.values())
-    free = period - len(weights)
-    exact = {s: w / total * free for s, w in weights.items()}
-    out = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for source in by_rest[: period - sum(out.values())]:
-        out[source] += 1
-    return out
-
-
-def one_period(share: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks within one period."""
-    period = sum(share.values())
-    slots: dict[str, list[int]] = {s: [] for s in share}
-    released: list[tuple[int, str]] = []  # deadline and source
-    coming = [(0, s) for s in sorted(share)]  # release and source
-    heapq.heapify(coming)
-    for slot in range(period):
-        while coming and coming[0][0] <= slot:
-            source = heapq.heappop(coming)[1]
-            done = len(slots[source])
-            heapq.heappush(released, (-(-(done + 1) * period // share[source]), source))
-        source = heapq.heappop(released)[1]
-        slots[source].append(slot)
-        if (done := len(slots[source])) < share[source]:
-            heapq.heappush(coming, (done * period // share[source], source))
-    return slots
+def fork_paths(weights: dict[str, float]) -> dict[str, list[tuple[int, int]]]:
+    """The forks from each source to the root: the share in ``UNITS`` of the side that
+    the source is on, and 1 if that side goes first where both are due, else 0."""
+    paths: dict[str, list[tuple[int, int]]] = {s: [] for s in weights}
+    trees = [(Fraction(w), i, [s]) for i, (s, w) in enumerate(sorted(weights.items()))]
+    if any(w <= 0 for w, _, _ in trees):
+        raise ValueError("weights must be above 0")
+    heapq.heapify(trees)
+    for number in range(len(trees), 2 * len(trees) - 1):
+        (light, _, left), (heavy, _, right) = heapq.heappop(trees), heapq.heappop(trees)
+        share = max(1, round(light / (light + heavy) * UNITS))
+        for source in left:
+            paths[source].append((share, 1))
+        for source in right:
+            paths[source].append((UNITS - share, 0))
+        heapq.heappush(trees, (light + heavy, number, left + right))
+    return paths
+
+
+def slot_of(block: Column, path: Column) -> Column:
+    """The slot of a source's block, both counted from 0."""
+    def up(number: Column, fork: Column) -> Column:
+        share, first = fork["share"], fork["first"]
+        odd = number % share * 2 + 1  # after ``share`` blocks a fork repeats itself
+        return (F.call_function("div", number, share) * UNITS
+                + F.call_function("div", odd * UNITS - first, share * 2))
+
+    return F.aggregate(path, block.cast("bigint"), up)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.8,
@@ -82,21 +84,18 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
         weights = {s: weights.get(s, min(weights.values())) for s in rows}
     else:
         weights = {s: n ** flatten for s, n in rows.items()}
-    share = shares(weights)
-    slots = one_period(share)
-    period = sum(share.values())
-    blocks = max((Fraction(n, share[s]) for s, n in rows.items()), default=0)
+    paths = fork_paths(weights)
+    length = max((n / Fraction(weights[s]) for s, n in rows.items()), default=0)
     total = sum(rows.values())
-    sources = F.broadcast(docs.sparkSession.createDataFrame(  # PERIOD slots in all
-        [(s, n, min(ceil(blocks * share[s]), max_passes * n), max(1, PARTS * n // total), slots[s])
-         for s, n in sorted(rows.items())],
-        "_source string, _size bigint, _wanted bigint, _parts bigint, _slots array<int>"))
+    sources = F.broadcast(docs.sparkSession.createDataFrame(  # one row for each source
+        [(s, n, min(ceil(length * Fraction(weights[s])), max_passes * n),
+          max(1, PARTS * n // total), paths[s]) for s, n in sorted(rows.items())],
+        "_source string, _size bigint, _wanted bigint, _parts bigint,"
+        " _path array<struct<share: bigint, first: bigint>>"))
     part = F.floor(F.col("_cell") * F.col("_parts") / PARTS).cast("int").alias("_part")
 
     def slot(number: Column) -> Column:
-        block, of = F.floor(number / block_rows), F.size("_slots")
-        return (F.floor(block / of) * period
-                + F.element_at("_slots", (block % of + 1).cast("int"))).cast("bigint")
+        return slot_of(F.floor(number / block_rows), F.col("_path"))
 
     # The parts of a source follow one another; each is numbered by itself.
     before = F.sum("_rows").over(Window.partitionBy("_source").orderBy("_part")) - F.col("_rows")

@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from alertlake.llm import mixing, ring
 from tests.llm.rows import SCHEMA, documents, frame, with_repeats
@@ -41,17 +42,35 @@ def test_overflow_goes_on_clockwise():
 
 
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 1}, {"a": 0.97, "b": 0.03},
-                                     {str(i): i + 1 for i in range(60)}])
-def test_each_source_stays_within_one_block_of_its_share(weights):
-    share = mixing.shares(weights)
-    period = sum(share.values())
-    slots = mixing.one_period(share)
-    source_at = {slot: s for s, own in slots.items() for slot in own}
-    assert sorted(source_at) == list(range(period))
+                                     {str(i): i + 1 for i in range(60)},
+                                     {str(i): 1 if i else 1000 for i in range(2000)}])
+def test_each_source_stays_within_one_block_of_its_share(spark, weights):
+    total, length = sum(weights.values()), 10_000
+    sources = spark.createDataFrame(
+        [(s, int(length * weights[s] / total) + 2, path) for s, path in mixing.fork_paths(weights).items()],
+        "source string, blocks int, path array<struct<share: bigint, first: bigint>>")
+    blocks = sources.select("source", "path", F.explode(F.sequence(F.lit(0), "blocks")).alias("block"))
+    slots = blocks.select("source", mixing.slot_of(F.col("block"), F.col("path")).alias("slot"))
+    found = slots.where(F.col("slot") < length).orderBy("slot").collect()
+    assert [r.slot for r in found] == list(range(length))
     done = Counter()
-    for slot in range(period):
-        done[source_at[slot]] += 1
-        assert all(abs(done[s] - share[s] * (slot + 1) / period) < 1 for s in share)
+    for r in found:  # a source deviates most just before and just after one of its blocks
+        share = weights[r.source] / total
+        assert abs(done[r.source] - share * r.slot) < 1
+        done[r.source] += 1
+        assert abs(done[r.source] - share * (r.slot + 1)) < 1
+    assert all(abs(done[s] - w / total * length) < 1 for s, w in weights.items())
+
+
+def test_a_large_source_keeps_its_weight_among_two_thousand(spark):
+    docs = spark.range(12_000).selectExpr(
+        "id doc_id", "if(id < 4000, 'big', concat('s', id % 2000)) source")
+    weights = {"big": 1000} | {f"s{i}": 1 for i in range(2000)}
+    found = mixing.mix_sources(docs, weights, block_rows=1).select("row.doc_id", "mix.*").collect()
+    assert {r.doc_id for r in found} == set(range(12_000))
+    assert len(found) == 12_000
+    for end in (3000, 6000, 12_000):
+        assert abs(sum(r.source == "big" and r.position < end for r in found) - end / 3) < 2
 
 
 def test_mixing_keeps_all_rows_in_scheduled_order(spark, tmp_path):
