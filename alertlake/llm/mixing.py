@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 UNITS = 2**31  # a fork's shares are counted in these: the most whose products fit a bigint
 PARTS = 65_536  # hash parts that are numbered and placed by themselves, dealt to sources by size
+RUN = 4096  # passes that are listed at once
 
 
 def fork_paths(weights: dict[str, float]) -> dict[str, list[tuple[int, int]]]:
@@ -60,7 +61,7 @@ def slot_of(block: Column, path: Column) -> Column:
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.8,
-                block_rows: int = 64, max_passes: int = 64) -> DataFrame:
+                block_rows: int = 64, max_passes: int | None = None) -> DataFrame:
     """All rows of ``docs`` in mixed order, each as a struct ``row`` beside a struct ``mix``.
 
     ``mix`` holds ``position``, ``block`` (the slot), ``pass`` (0 when the row is
@@ -71,9 +72,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     Reads ``doc_id`` and ``source``; a null source counts as the empty name.
     Without ``weights`` a source counts by its rows to the power ``flatten``, so
     small sources are seen more often than their size; sources that ``weights``
-    leaves out get the smallest weight in it.  A source that was read ``max_passes``
-    times ends early, and its later slots stay empty.  The number of sources must
-    fit the driver; rows are never gathered by source.
+    leaves out get the smallest weight in it.  Small sources are read as often as their
+    weight asks.  Only if ``max_passes`` is given, a source that was read so many times
+    ends early, and its later slots stay empty.  The number of sources must fit the
+    driver; rows are never gathered by source.
     """
     name = F.coalesce(F.col("source"), F.lit("")).alias("_source")
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("_cell")
@@ -87,9 +89,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     paths = fork_paths(weights)
     length = max((n / Fraction(weights[s]) for s, n in rows.items()), default=0)
     total = sum(rows.values())
+    wanted = {s: ceil(length * Fraction(weights[s])) for s in rows}
+    if max_passes is not None:
+        wanted = {s: min(n, max_passes * rows[s]) for s, n in wanted.items()}
     sources = F.broadcast(docs.sparkSession.createDataFrame(  # one row for each source
-        [(s, n, min(ceil(length * Fraction(weights[s])), max_passes * n),
-          max(1, PARTS * n // total), paths[s]) for s, n in sorted(rows.items())],
+        [(s, n, wanted[s], max(1, PARTS * n // total), paths[s]) for s, n in sorted(rows.items())],
         "_source string, _size bigint, _wanted bigint, _parts bigint,"
         " _path array<struct<share: bigint, first: bigint>>"))
     part = F.floor(F.col("_cell") * F.col("_parts") / PARTS).cast("int").alias("_part")
@@ -99,18 +103,20 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
 
     # The parts of a source follow one another; each is numbered by itself.
     before = F.sum("_rows").over(Window.partitionBy("_source").orderBy("_part")) - F.col("_rows")
-    passes = F.sequence(F.lit(0), F.ceil(F.col("_wanted") / F.col("_size")).cast("int") - 1)
     parts = counts.join(sources, "_source").groupBy("_source", part).agg(F.sum("_rows").alias("_rows"))
-    starts = (parts.select("_source", "_part", before.alias("_before")).join(sources, "_source")
-              .select("*", F.explode(passes).alias("_pass"))
-              .withColumn("_first", F.col("_before") + F.col("_pass") * F.col("_size"))
-              .where(F.col("_first") < F.col("_wanted"))
-              .select("_source", "_part", "_pass", "_first", slot(F.col("_first")).alias("_zone")))
-
-    # ``starts`` has at most PARTS rows and one for each source, times ``max_passes``.
-    near = (docs.select(F.struct("*").alias("_row"), name, cell)
-            .join(sources.select("_source", "_parts"), "_source").select("_row", "_source", part)
-            .join(F.broadcast(starts), ["_source", "_part"]).repartitionByRange("_zone"))
+    starts = parts.select("_source", "_part", before.alias("_before"))  # PARTS and one for each source
+
+    # Each row is repeated where it is read, in runs so that no list of passes gets long.
+    last = (F.ceil((F.col("_wanted") - F.col("_before")) / F.col("_size")) - 1).cast("int")
+    run = F.sequence("_run", F.least(F.col("_run") + (RUN - 1), "_last"))
+    near = (docs.select(F.struct("*").alias("_row"), name, cell).join(sources, "_source")
+            .select("*", part).join(F.broadcast(starts), ["_source", "_part"])
+            .withColumn("_last", last)
+            .withColumn("_run", F.explode(F.sequence(F.lit(0), "_last", F.lit(RUN))))
+            .withColumn("_pass", F.explode(run))
+            .withColumn("_first", F.col("_before") + F.col("_pass") * F.col("_size"))
+            .select("_row", "_source", "_part", "_pass", "_first", slot(F.col("_first")).alias("_zone"))
+            .repartitionByRange("_zone"))
     order = (Window.partitionBy("_zone", "_source", "_part", "_pass")
              .orderBy(F.xxhash64("_row.doc_id"), "_row.doc_id"))
     placed = (near.withColumn("_number", F.col("_first") + F.row_number().over(order) - 1)

@@ -94,6 +94,15 @@ def test_a_tiny_source_is_not_read_without_end(spark):
     assert Counter(r.row.doc_id for r in found.collect()) == Counter([*range(3000), 0, 0, 0, 0])
 
 
+def test_a_small_source_keeps_its_weight_to_the_end(spark):
+    docs = spark.range(20_001).selectExpr("id doc_id", "if(id = 0, 'tiny', 'big') source")
+    found = mixing.mix_sources(docs, {"big": 4, "tiny": 1}, block_rows=1).select("row.*", "mix.*").collect()
+    assert Counter(r.doc_id for r in found) == Counter({0: 5000} | {i: 1 for i in range(1, 20_001)})
+    assert {r.position for r in found} == set(range(25_000))
+    tiny = sorted((r.position, r["pass"]) for r in found if r.doc_id == 0)
+    assert all(abs(at / 5 - n) < 1 and n == done for n, (at, done) in enumerate(tiny))
+
+
 def test_mixing_odd_rows(spark):
     rows = with_repeats(documents())
     found = mixing.mix_sources(frame(spark, rows)).collect()
