@@ -1,15 +1,21 @@
 """License statements in documents, by an exact set-similarity join with templates.
 
 A line of text matches a template when it contains at least ``threshold`` of
-the template's distinct words.  All words of the templates are ordered by how
-many documents have them, rarest first.  Then three filters drop nearly every
-line before words are compared:
+the template's distinct words.  So do words in a row, whatever lines they are on,
+if they are at most half as many again as the template has: notices are wrapped, and
+comment signs such as "dnl" may stand between their lines.
+
+All words of the templates are ordered by how many documents have them, rarest
+first.  Then three filters drop nearly every line before words are compared:
 
 * prefix: a match shares one of the template's rarest words, because leaving
   all of them out would leave too few others;
 * length: a line with fewer known words than the match needs is out;
 * position: the words after the first shared one must still be enough.
 
+Words in a row are only compared in documents that have enough of the template's
+words at all, and only from one of these words on.
+
 The templates travel inside the query plan, so documents are read twice (for
 the frequencies and for the matches) and never shuffled.
 """
@@ -81,6 +87,20 @@ def _containment(known: Column, template: list[str], threshold: float) -> Column
             .when(overlap < needed, 0.0).otherwise(overlap / len(template)))
 
 
+def _best_run(template: list[str], length: int, threshold: float) -> Column:
+    """The largest share of the template's words among ``length`` of the ``words`` in a
+    row, or 0 if below the threshold."""
+    needed, wanted = ceil(threshold * len(template)), _strings(template)
+
+    def overlap(word: Column, i: Column) -> Column:
+        run = F.slice("words", i + 1, F.lit(length))
+        return F.when(F.array_contains(wanted, word), F.size(F.array_intersect(run, wanted))).otherwise(0)
+
+    enough = F.size(F.array_intersect("stated", wanted)) >= needed
+    best = F.when(enough, F.array_max(F.transform("words", overlap)))
+    return F.when(best >= needed, best / len(template)).otherwise(0.0)
+
+
 def _places(words: Column, phrase: list[str], known: Column) -> Column:
     """Where the phrase starts, if the document has all its words."""
     def here(i: Column) -> Column:
@@ -113,14 +133,20 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     least = min((ceil(threshold * len(set(s.split()))) for s in statements), default=0)
     words = words.select(
         "doc_id", "words", F.filter("lines", lambda line: F.size(line) >= least).alias("lines"),
+        F.array_intersect(_strings(known), "words").alias("stated"),
         F.array_intersect(_strings([w for w in order if any(w in p.split() for p in phrases)]),
                           "words").alias("known"))
+
+    def best(statement: str) -> Column:
+        template, length = [w for w in order if w in statement.split()], len(statement.split())
+        return F.greatest(_best_line(template, threshold),
+                          _best_run(template, length + length // 2, threshold))
+
     found = words.select(
         "doc_id", F.size("words").cast("bigint").alias("n_words"),
         *[_places(F.col("words"), p.split(), F.col("known")).alias(f"phrase_{i}")
           for i, p in enumerate(phrases)],
-        *[_best_line([w for w in order if w in s.split()], threshold).alias(f"statement_{i}")
-          for i, s in enumerate(statements)])
+        *[best(s).alias(f"statement_{i}") for i, s in enumerate(statements)])
     by_phrase = [F.when(F.size(f"phrase_{i}") > 0, label)
                  for i, label in enumerate(phrases.values())]
     by_statement = [F.when(F.col(f"statement_{i}") > 0, label)

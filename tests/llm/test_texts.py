@@ -77,7 +77,10 @@ def test_licenses(spark):
         shares = {}
         for statement, label in licenses.STATEMENTS.items():
             wanted = set(statement.split())
-            best = max(len(wanted & set(of(line))) / len(wanted) for line in low.split("\n"))
+            length = len(statement.split()) * 3 // 2
+            runs = [of(line) for line in low.split("\n")]
+            runs += [words[i:i + length] for i in range(len(words))]
+            best = max(len(wanted.intersection(run)) / len(wanted) for run in runs)
             if best >= 0.9:
                 shares[label] = max(best, shares.get(label, 0))
         return (len(words), tuple(sorted(sum(places.values(), []))), tuple(sorted(base)),
@@ -89,6 +92,33 @@ def test_licenses(spark):
     assert {"gpl-3", "cc-by-sa", "mit", "apache-2", "cc-by-nc"} <= {x for g in got for x in g[4]}
 
 
+# The notices as published, and in source headers.
+WRAPPED = [
+    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""),
+    ("bsd", """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""),
+    ("mpl-2", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+    ("bsd", """dnl Redistribution and use in source and binary
+dnl forms, with or without modification, are permitted
+dnl provided that the following conditions
+dnl are met:"""),
+]
+
+
+def test_wrapped_notices_are_found(spark):
+    rows = [(i, f"Some text.\n\n{text}\nMore text.", None, None, None, None, None)
+            for i, (_, text) in enumerate(WRAPPED)]
+    apart = re.sub(r"\s+", "\nand so on and on\n", WRAPPED[1][1])  # all the words, but far apart
+    rows.append((len(rows), apart, None, None, None, None, None))
+    found = licenses.find_licenses(frame(spark, rows)).orderBy("doc_id").collect()
+    assert [r.labels for r in found] == [[label] for label, _ in WRAPPED] + [[]]
+    assert [r.score for r in found] == [1.0] * len(WRAPPED) + [0.0]
+
+
 def _labelled(spark, n: int, seed: int):
     """Made-up prose as class 1, made-up shouting and tables as class 0."""
     pick = random.Random(seed)
