@@ -27,11 +27,21 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.  Rows without
-    id stay if no other row of their group has one."""
-    found = simhash.near_duplicates(docs)
-    dropped = found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates: one with the smallest id, or any row if
+    none has an id.  Ids may be missing or repeated, so rows get keys of their own, which
+    are written with them to stay the same."""
+    path = fresh_path(spark, "keyed-documents")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    found = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    found = found.select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = (found.join(rows.select("key", "row.doc_id"), "key")
+            .groupBy("component_id").agg(F.min_by("key", order).alias("key")))
+    # Once the dropped keys are written, Spark knows their size and need not shuffle texts for few.
+    path = fresh_path(spark, "dropped-keys")
+    found.join(kept, "key", "left_anti").select("key").write.parquet(path)
+    return rows.join(spark.read.parquet(path), "key", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -38,6 +38,16 @@ def test_stages_keep_columns_and_rows(spark, root):
     assert pipeline.STAGES[-1][1](spark, docs, root).count() > 0
 
 
+def test_one_row_of_each_group_of_near_copies_stays(spark, root):
+    first, second, third = "one two three four", "five six seven eight", "nine ten eleven twelve"
+    rows = [(1, first), (1, first.upper()), (2, first.title()), (2, "a text without near copies"),
+            (None, second), (None, second.upper()), (None, third), (7, third.upper()), (8, third.title())]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    found = pipeline.drop_near_copies(spark, docs, root).collect()
+    assert Counter((r.doc_id, r.text.lower()) for r in found) == Counter(
+        [(1, first), (2, "a text without near copies"), (None, second), (7, third)])
+
+
 def test_stages_take_empty_tables(spark, root):
     none = spark.createDataFrame([], SCHEMA)
     for name, stage in pipeline.STAGES:
