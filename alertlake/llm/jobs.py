@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertlake.llm import (chat, licenses, mixing, packing, quality, radix_dedup, ring, simhash,
-                           vptree, wavelet)
+from alertlake.llm import (byte_pairs, centroids, chat, lexical, licenses, mixing, packing, quality,
+                           radix_dedup, ring, simhash, vptree, wavelet)
 from alertlake.session import fresh_path
 from alertlake.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+RANKS = "byte_bpe_50k.tiktoken"
 KEEP_SCORE = 0.3
 
 
@@ -20,9 +22,9 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def tokenizer_path() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def held_out() -> F.Column:
@@ -135,3 +137,32 @@ def pack_with_digests(docs: DataFrame) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Mark the documents whose text another document repeats."""
     return radix_dedup.mark_duplicates(_table(spark, root, "documents"))
+
+
+def byte_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with byte-level BPE, and digest its ids and what they decode to."""
+    path = tokenizer_path(RANKS)
+    coded = byte_pairs.encode_texts(_table(spark, root, "documents"), path)
+    return coded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded_text("ids", path), 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = lexical.build_index(_table(spark, root, "documents"), fresh_path(spark, "lexical-index"))
+    return lexical.search(index, _table(spark, root, "benchmark"))
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Put every embedding into one of 16 clusters, with the spread of its cluster and of all."""
+    near, centres = centroids.cluster_vectors(
+        _table(spark, root, "embeddings"), k=16, rounds=3, scale=64, width=64)
+    spread = {r[0]: r[1] for r in near.groupBy("cluster").agg(F.sum("distance")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest() for c in centres]
+    clusters = spark.createDataFrame(
+        [(c, total, sum(spread.values()), digests[c]) for c, total in spread.items()],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid_sha256 string")
+    return near.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
