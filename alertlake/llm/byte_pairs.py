@@ -30,7 +30,7 @@ from pyspark.sql.functions import pandas_udf
 WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 WORD_END = regex.compile(r"(?<=\P{White_Space}) ")  # no word of WORDS goes on here
-RUN_BYTES = 16 << 20
+RUN_BYTES = 8 << 20
 PART_CHARS = 1 << 20
 
 
@@ -49,12 +49,12 @@ class MergeReplay:
 
     def __init__(self, words: list[bytes], coder: BytePairs):
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        places = np.arange(sizes.sum() + 1)
+        places = np.arange(sizes.sum() + 1, dtype=np.int32)
         self.coder, self.n_words = coder, len(words)
-        self.word = np.append(np.repeat(np.arange(len(words)), sizes), -1)
-        self.token = np.append(coder.single[np.frombuffer(b"".join(words), np.uint8)], -1)
+        self.word = np.append(np.repeat(np.arange(len(words), dtype=np.int32), sizes), np.int32(-1))
+        self.token = np.append(coder.single[np.frombuffer(b"".join(words), np.uint8)], np.int32(-1))
         self.after, self.before = places + 1, places - 1
-        self.pair = np.full(len(places), -1)  # rank of a token and the one after it
+        self.pair = np.full(len(places), -1, np.int32)  # rank of a token and the one after it
         self.index: dict[int, list[np.ndarray]] = {}
         self.due: list[int] = []
         self._enter(places[:-1], places[1:])
@@ -105,31 +105,31 @@ class BytePairs:
     with the next run of texts.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 400_000):
         with open(path, "rb") as file:
             pairs = [line.split() for line in file if line.strip()]
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.single = np.array([self.ranks[bytes([b])] for b in range(256)])
+        self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.base = max(self.tokens) + 1
         halves = np.array(sorted(
             (self.ranks[t[:i]] * self.base + self.ranks[t[i:]], rank)
             for t, rank in self.ranks.items() for i in range(1, len(t))
             if t[:i] in self.ranks and t[i:] in self.ranks))
-        self.halves, self.wholes = halves.T.copy()
+        self.halves, self.wholes = halves[:, 0].copy(), halves[:, 1].astype(np.int32)
         self.split = regex.compile(WORDS).findall
         self.max_words = max_words
         self._forget()
 
     def _forget(self) -> None:
         self.number: dict[str, int] = defaultdict(count().__next__)
-        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of the token that two tokens form; -1: none."""
-        pairs = left * self.base + right
+        pairs = left.astype(np.int64) * self.base + right
         at = np.minimum(np.searchsorted(self.halves, pairs), len(self.halves) - 1)
-        return np.where(self.halves[at] == pairs, self.wholes[at], -1)
+        return np.where(self.halves[at] == pairs, self.wholes[at], np.int32(-1))
 
     def _learn(self) -> None:
         """Find the ids of the words that have none yet.  A word that is a token stays whole."""
@@ -140,7 +140,7 @@ class BytePairs:
             ends = np.cumsum(sizes)
             ids = np.insert(ids, ends[whole >= 0], whole[whole >= 0])
             self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-            self.sizes = np.concatenate([self.sizes, np.where(whole >= 0, 1, sizes)])
+            self.sizes = np.concatenate([self.sizes, np.where(whole >= 0, 1, sizes).astype(np.int32)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each text."""
@@ -173,12 +173,12 @@ def cut_at_words(text: str, size: int = PART_CHARS) -> list[str]:
     return [*parts, text[at:]]
 
 
-def encode_texts(docs: DataFrame, path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, path: str, decode: bool = False) -> DataFrame:
     """``doc_id`` and the token ``ids`` (array<int>) of each row's ``text``.
 
     ``path`` names the rank file.  A null or empty text has no ids.  Repeated rows stay.
-    Special tokens are ordinary text.  Long texts are encoded in parts that end with a
-    word, so memory is bounded by the ids, not by the words.
+    Special tokens are ordinary text.  With ``decode`` there is also ``decoded``, the bytes
+    that the ids stand for.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = byte_pairs(path)
@@ -190,12 +190,15 @@ def encode_texts(docs: DataFrame, path: str) -> DataFrame:
                     continue
                 ids, lengths = coder.encode(texts.slice(rows[0], len(rows)).to_pylist())
                 ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(rows[0], len(rows)),
-                     pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))], ["doc_id", "ids"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        encoded, "doc_id bigint, ids array<int>")
+                columns = {"doc_id": batch.column("doc_id").slice(rows[0], len(rows)),
+                           "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))}
+                if decode:
+                    columns["decoded"] = pa.array(
+                        [coder.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
+                yield pa.RecordBatch.from_pydict(columns)
+
+    schema = "doc_id bigint, ids array<int>" + ", decoded binary" * decode
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encoded, schema)
 
 
 def decoded_text(ids: Column | str, path: str) -> Column:

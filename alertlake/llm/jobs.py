@@ -141,12 +141,11 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_pair_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document with byte-level BPE, and digest its ids and what they decode to."""
-    path = tokenizer_path(RANKS)
-    coded = byte_pairs.encode_texts(_table(spark, root, "documents"), path)
+    coded = byte_pairs.encode_texts(_table(spark, root, "documents"), tokenizer_path(RANKS), decode=True)
     return coded.select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded_text("ids", path), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:

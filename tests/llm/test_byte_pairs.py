@@ -55,9 +55,10 @@ def test_long_texts_are_cut_at_words():
 
 def test_encoded_table(spark):
     rows = with_repeats(documents())
-    found = byte_pairs.encode_texts(frame(spark, rows), path())
+    found = byte_pairs.encode_texts(frame(spark, rows), path(), decode=True)
     found = found.withColumn("back", byte_pairs.decoded_text("ids", path())).collect()
     encode = library(byte_pairs.byte_pairs(path())).encode_ordinary
+    assert all(r.back == r.decoded for r in found)
     key = repr
     assert sorted(((r.doc_id, r.ids, bytes(r.back)) for r in found), key=key) == sorted(
         ((r[0], encode(r[1] or ""), (r[1] or "").encode()) for r in rows), key=key)
