@@ -57,6 +57,33 @@ def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+def _folded(docs: pa.Table) -> pa.StringArray:
+    """The texts with their terms between blanks."""
+    texts = pa.concat_arrays(docs.column("text").chunks).fill_null("")
+    _, offsets, data = texts.buffers()
+    data = pa.py_buffer((data.to_pybytes() if data else b"").translate(FOLD))
+    return pa.StringArray.from_buffers(len(texts), offsets, data, None, 0, texts.offset)
+
+
+def corpus_size(docs: DataFrame) -> tuple[int, int]:
+    """How many documents hold a term, and how many terms they hold."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _runs(batches, 4 << 20):
+            texts = _folded(run)
+            ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+            inside = np.frombuffer(texts.buffers()[2], np.uint8) != 32
+            first = inside & ~np.concatenate([[False], inside[:-1]])
+            begin = ends[:-1][np.diff(ends) > 0]
+            first[begin] = inside[begin]
+            begins = np.concatenate([[0], np.cumsum(first, dtype=np.int32)])
+            terms = np.diff(begins[ends])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int((terms > 0).sum())]), pa.array([int(terms.sum())])], ["docs", "terms"])
+
+    found = docs.select("text").mapInArrow(counted, "docs bigint, terms bigint")
+    return found.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in found.columns)).first()
+
+
 def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
     """Stretches of bytes, one after another, as an Arrow column."""
     offsets = np.concatenate([[0], ends]).astype(np.int32)
@@ -67,11 +94,8 @@ def _binary(data: np.ndarray, ends: np.ndarray) -> pa.Array:
 def _shard(docs: pa.Table, number: int, n_docs: int, n_terms: int) -> pa.RecordBatch:
     """The index rows of some documents: one for each term, and one without a term for
     the documents themselves."""
-    texts = pa.concat_arrays(docs.column("text").chunks).fill_null("")
-    _, offsets, data = texts.buffers()
-    data = pa.py_buffer((data.to_pybytes() if data else b"").translate(FOLD))
-    words = pc.ascii_split_whitespace(
-        pa.StringArray.from_buffers(len(texts), offsets, data, None, 0, texts.offset))
+    texts = _folded(docs)
+    words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
     code = coded.indices.to_numpy().astype(np.int64)
     doc = np.repeat(np.arange(len(texts)), pc.list_value_length(words).to_numpy())
@@ -132,13 +156,12 @@ def build_index(docs: DataFrame, path: str, shard_bytes: int = 16 << 20) -> Data
 
     A null text has no terms, like an empty one.  Repeated rows are documents of their own.
     """
-    size = docs.select(F.regexp_count("text", F.lit(TERM)).cast("bigint").alias("terms"))
-    n_docs, n_terms = size.where("terms > 0").agg(F.count("terms"), F.sum("terms")).first()
+    n_docs, n_terms = corpus_size(docs)
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, run in enumerate(_runs(batches, shard_bytes)):
-            yield _shard(run, first + number, n_docs, n_terms or 0)
+            yield _shard(run, first + number, n_docs, n_terms)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(indexed, INDEX)
     rows.write.parquet(path)
