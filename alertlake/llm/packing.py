@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 
 from alertlake.llm.tokens import encoded_parts
 
+PART_BYTES = 2 << 20  # of text that is packed together
 TIERS = (256, 512, 1024, 2048)
 SCHEMA = ("doc_id bigint, start bigint, ids binary, doc_tokens bigint, sequence_id bigint, "
           "offset bigint, tier int, step_group bigint")
@@ -118,7 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = group = TaskContext.get().partitionId() << 36
-        for doc_ids, ids, starts in encoded_parts(batches, tokenizer_path, end_id):
+        for doc_ids, ids, starts in encoded_parts(batches, tokenizer_path, end_id, PART_BYTES):
             lengths = np.diff(starts).tolist()
             sequences = pack(lengths, tiers)
             groups = step_groups(sequences, step_tokens)

@@ -14,7 +14,6 @@ from tokenizers import Tokenizer
 
 MARKS = ("", ".", ",")
 PROBES = ("the", "Anthology", "word.", "LETTERS,", "a", "I.", "Été.", "the  Word.\nnext, again")
-PART_BYTES = 8 << 20
 
 
 @cache
@@ -30,7 +29,8 @@ class WordEncoder:
     stop or comma after them, and ignores case gives the same ids for a text as
     for these pieces one after another.  Pieces repeat, so each is encoded once
     and looked up from then on.  ``PROBES`` show whether the file behaves that
-    way; if not, whole texts are encoded.
+    way; if not, whole texts are encoded.  Some letters become a letter and an accent
+    of its own, which does join the mark, so each last letter is tried with each mark.
 
     ``max_pieces`` bounds the memory of the table: a full one starts anew.
     """
@@ -40,6 +40,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.max_pieces = max_pieces
         self.pieces: dict[str, bytes] = {}
+        self.apart: dict[str, bool] = {}
         self.by_piece = self._library(PROBES) == [
             self._by_piece(pa.array([p]))[0].tobytes() for p in PROBES]
 
@@ -47,6 +48,15 @@ class WordEncoder:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _stands_apart(self, end: str) -> bool:
+        """Whether the tokenizer always parts this letter from the mark after it."""
+        if end not in self.apart:
+            normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+            text = normal.normalize_str(end) if normal else end
+            pieces = split.pre_tokenize_str(text) if split else []
+            self.apart[end] = len(pieces) > 1 and pieces[-1][0] == end[-1]
+        return self.apart[end]
+
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         known = self.pieces
         new = [p for p in pieces if p not in known]
@@ -74,6 +84,10 @@ class WordEncoder:
         for number, mark in enumerate(MARKS[1:], 1):
             stem = pc.utf8_slice_codeunits(words, 0, -1)
             marked = pc.and_(pc.ends_with(words, mark), pc.utf8_is_alpha(stem))
+            ends = pc.utf8_slice_codeunits(words, -2, None).dictionary_encode()
+            seen = set(pc.unique(ends.indices.filter(marked)).to_pylist())
+            apart = [i in seen and self._stands_apart(e) for i, e in enumerate(ends.dictionary.to_pylist())]
+            marked = pc.and_(marked, pa.array(apart, pa.bool_()).take(ends.indices))
             stems = pc.if_else(marked, stem, stems)
             marks[marked.to_numpy(zero_copy_only=False)] = number
         stems = pc.if_else(pc.utf8_is_alpha(stems), pc.ascii_lower(stems), stems).dictionary_encode()
@@ -96,14 +110,14 @@ def _joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), np.uint32), sizes
 
 
-def encoded_parts(batches: Iterator[pa.RecordBatch], path: str, end_id: int
+def encoded_parts(batches: Iterator[pa.RecordBatch], path: str, end_id: int, part_bytes: int
                   ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """The ``doc_id`` column, the ids and the start of each text followed by the total, for
-    runs of rows with about ``PART_BYTES`` of ``text``.  ``end_id`` follows each text."""
+    runs of rows with about ``part_bytes`` of ``text``.  ``end_id`` follows each text."""
     encoder = word_encoder(path)
     for batch in batches:
         sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy()
-        part = np.cumsum(sizes, dtype=np.int64) // PART_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // part_bytes
         for rows in np.split(np.arange(len(part)), np.flatnonzero(np.diff(part)) + 1):
             if len(rows):
                 own = batch.slice(rows[0], len(rows))

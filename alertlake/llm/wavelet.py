@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from alertlake.llm.tokens import encoded_parts
 
 BLOCK = 512
+SEGMENT_BYTES = 8 << 20  # of text in one wavelet matrix
 SCHEMA = ("shard int, first bigint, n_tokens bigint, doc_ids array<bigint>, "
           "doc_lengths array<int>, planes array<binary>, ones array<binary>")
 
@@ -125,7 +126,8 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer_path: str, end_id:
     """
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, first = TaskContext.get().partitionId(), 0
-        for doc_ids, ids, starts in encoded_parts(batches, tokenizer_path, end_id):
+        for doc_ids, ids, starts in encoded_parts(
+                batches, tokenizer_path, end_id, SEGMENT_BYTES):
             matrix = WaveletMatrix.build(ids)
             yield pa.RecordBatch.from_pylist([{
                 "shard": shard, "first": first, "n_tokens": len(ids),
@@ -167,3 +169,24 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
             .select((F.col("before") + F.col("first")).alias("start"), "n_tokens", "doc_ids",
                     "doc_lengths", "planes", "ones")
             .mapInArrow(documents, "doc_id bigint, start bigint, ids binary"))
+
+
+def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
+    """Every place of a token in the files: ``doc_id`` and ``position`` in the document's ids.
+
+    The bit planes lead to the places; no ids are decoded.
+    """
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                matrix = WaveletMatrix(r["n_tokens"], r["planes"], r["ones"])
+                at = np.array([matrix.find(token, n) for n in range(matrix.count(token))], np.int64)
+                ends = np.cumsum(np.array(r["doc_lengths"], np.int64))
+                doc = np.searchsorted(ends, at, side="right")
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(r["doc_ids"], pa.int64()).take(pa.array(doc)),
+                    pa.array(at - (ends[doc] - np.array(r["doc_lengths"])[doc]))], ["doc_id", "position"])
+
+    return (spark.read.schema(SCHEMA).parquet(path)
+            .select("n_tokens", "doc_ids", "doc_lengths", "planes", "ones")
+            .mapInArrow(places, "doc_id bigint, position bigint"))
