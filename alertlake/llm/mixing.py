@@ -1,16 +1,10 @@
 """Interleaving sources so that every stretch of the corpus has the target mixture.
 
-The rows of each source form blocks of equal size, and each block gets a slot by
-Pfair scheduling, which keeps every source close to its share of the slots at any
-point.  Between two sources such a schedule is plain arithmetic: block j of a
-source with share r stands in slot (j + 1/2) / r, rounded down.  More sources form
-a binary tree in which the lightest are joined first.  Each fork shares the slots
-it is given between its two sides, so a block finds its slot on the way from its
-source to the root, whatever the number of sources and however small a weight.
-
-A fork adds half a block of deviation at most, of which a source bears its part.
-Two forks up the weight has at least doubled, so all forks together add less than
-two blocks.
+The rows of each source form blocks of equal size, and Pfair scheduling gives each block
+a slot.  Block j of a source with share w of the slots is released at slot j / w, rounded
+down, and due before slot (j + 1) / w, rounded up; of the released blocks the one with the
+earliest deadline goes first.  So no source is ever a whole block ahead of its share or
+behind it.
 
 The corpus ends when the last source has been read in full; sources that end
 earlier are read again.
@@ -20,44 +14,42 @@ from __future__ import annotations
 
 import heapq
 from fractions import Fraction
-from math import ceil
+from math import ceil, lcm
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-UNITS = 2**31  # a fork's shares are counted in these: the most whose products fit a bigint
+SLOTS = 500_000  # blocks grow with the corpus, so that about this many are scheduled at most
 PARTS = 65_536  # hash parts that are numbered and placed by themselves, dealt to sources by size
 RUN = 4096  # passes that are listed at once
+STRETCH = 256  # slots of a source that are looked up in one array
 
 
-def fork_paths(weights: dict[str, float]) -> dict[str, list[tuple[int, int]]]:
-    """The forks from each source to the root: the share in ``UNITS`` of the side that
-    the source is on, and 1 if that side goes first where both are due, else 0."""
-    paths: dict[str, list[tuple[int, int]]] = {s: [] for s in weights}
-    trees = [(Fraction(w), i, [s]) for i, (s, w) in enumerate(sorted(weights.items()))]
-    if any(w <= 0 for w, _, _ in trees):
+def schedule(weights: dict[str, float], blocks: dict[str, int]) -> dict[str, list[int]]:
+    """The slots of each source's blocks.  Slots may stay empty once a source has ended."""
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    if any(w <= 0 for w in exact.values()):
         raise ValueError("weights must be above 0")
-    heapq.heapify(trees)
-    for number in range(len(trees), 2 * len(trees) - 1):
-        (light, _, left), (heavy, _, right) = heapq.heappop(trees), heapq.heappop(trees)
-        share = max(1, round(light / (light + heavy) * UNITS))
-        for source in left:
-            paths[source].append((share, 1))
-        for source in right:
-            paths[source].append((UNITS - share, 0))
-        heapq.heappush(trees, (light + heavy, number, left + right))
-    return paths
-
-
-def slot_of(block: Column, path: Column) -> Column:
-    """The slot of a source's block, both counted from 0."""
-    def up(number: Column, fork: Column) -> Column:
-        share, first = fork["share"], fork["first"]
-        odd = number % share * 2 + 1  # after ``share`` blocks a fork repeats itself
-        return (F.call_function("div", number, share) * UNITS
-                + F.call_function("div", odd * UNITS - first, share * 2))
-
-    return F.aggregate(path, block.cast("bigint"), up)
+    unit = lcm(*(w.denominator for w in exact.values()))
+    shares = {s: int(w * unit) for s, w in exact.items()}
+    total = sum(shares.values())
+    slots: dict[str, list[int]] = {s: [] for s in weights}
+    coming = [(0, s) for s, n in sorted(blocks.items()) if n]
+    ready: list[tuple[int, str]] = []
+    now = 0
+    while coming or ready:
+        if not ready:
+            now = max(now, coming[0][0])
+        while coming and coming[0][0] <= now:
+            _, source = heapq.heappop(coming)
+            due = -(-(len(slots[source]) + 1) * total // shares[source])
+            heapq.heappush(ready, (due, source))
+        _, source = heapq.heappop(ready)
+        slots[source].append(now)
+        if len(slots[source]) < blocks[source]:
+            heapq.heappush(coming, (len(slots[source]) * total // shares[source], source))
+        now += 1
+    return slots
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatten: float = 0.8,
@@ -75,7 +67,8 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
     leaves out get the smallest weight in it.  Small sources are read as often as their
     weight asks.  Only if ``max_passes`` is given, a source that was read so many times
     ends early, and its later slots stay empty.  The number of sources must fit the
-    driver; rows are never gathered by source.
+    driver; rows are never gathered by source.  Blocks hold ``block_rows`` rows, or more where
+    that would make over ``SLOTS`` blocks.
     """
     name = F.coalesce(F.col("source"), F.lit("")).alias("_source")
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("_cell")
@@ -86,20 +79,29 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
         weights = {s: weights.get(s, min(weights.values())) for s in rows}
     else:
         weights = {s: n ** flatten for s, n in rows.items()}
-    paths = fork_paths(weights)
     length = max((n / Fraction(weights[s]) for s, n in rows.items()), default=0)
     total = sum(rows.values())
     wanted = {s: ceil(length * Fraction(weights[s])) for s in rows}
     if max_passes is not None:
         wanted = {s: min(n, max_passes * rows[s]) for s, n in wanted.items()}
+    block_rows = max(block_rows, ceil(sum(wanted.values()) / SLOTS))
+    slots = schedule(weights, {s: ceil(n / block_rows) for s, n in wanted.items()})
+    slots = F.broadcast(docs.sparkSession.createDataFrame(  # SLOTS numbers and one row for each source
+        [(s, at // STRETCH, own[at:at + STRETCH]) for s, own in slots.items()
+         for at in range(0, len(own), STRETCH)],
+        "_source string, _stretch bigint, _slots array<int>"))
     sources = F.broadcast(docs.sparkSession.createDataFrame(  # one row for each source
-        [(s, n, wanted[s], max(1, PARTS * n // total), paths[s]) for s, n in sorted(rows.items())],
-        "_source string, _size bigint, _wanted bigint, _parts bigint,"
-        " _path array<struct<share: bigint, first: bigint>>"))
+        [(s, n, wanted[s], max(1, PARTS * n // total)) for s, n in sorted(rows.items())],
+        "_source string, _size bigint, _wanted bigint, _parts bigint"))
     part = F.floor(F.col("_cell") * F.col("_parts") / PARTS).cast("int").alias("_part")
 
-    def slot(number: Column) -> Column:
-        return slot_of(F.floor(number / block_rows), F.col("_path"))
+    def with_slot(rows: DataFrame, number: Column, name: str) -> DataFrame:
+        block = F.floor(number / block_rows)
+        rows = rows.withColumn("_block", block % STRETCH).withColumn(
+            "_stretch", F.floor(block / STRETCH))
+        slot = F.get("_slots", F.col("_block").cast("int")).alias(name)
+        return rows.join(slots, ["_source", "_stretch"]).select(
+            *(c for c in rows.columns if c not in ("_block", "_stretch")), slot)
 
     # The parts of a source follow one another; each is numbered by itself.
     before = F.sum("_rows").over(Window.partitionBy("_source").orderBy("_part")) - F.col("_rows")
@@ -114,15 +116,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, flatte
             .withColumn("_last", last)
             .withColumn("_run", F.explode(F.sequence(F.lit(0), "_last", F.lit(RUN))))
             .withColumn("_pass", F.explode(run))
-            .withColumn("_first", F.col("_before") + F.col("_pass") * F.col("_size"))
-            .select("_row", "_source", "_part", "_pass", "_first", slot(F.col("_first")).alias("_zone"))
-            .repartitionByRange("_zone"))
+            .withColumn("_first", F.col("_before") + F.col("_pass") * F.col("_size")))
+    near = (with_slot(near, F.col("_first"), "_zone")
+            .select("_row", "_source", "_part", "_pass", "_first", "_zone").repartitionByRange("_zone"))
     order = (Window.partitionBy("_zone", "_source", "_part", "_pass")
              .orderBy(F.xxhash64("_row.doc_id"), "_row.doc_id"))
     placed = (near.withColumn("_number", F.col("_first") + F.row_number().over(order) - 1)
               .join(sources, "_source")
-              .where(F.col("_number") < F.col("_wanted"))
-              .withColumn("_slot", slot(F.col("_number"))))
+              .where(F.col("_number") < F.col("_wanted")))
+    placed = with_slot(placed, F.col("_number"), "_slot")
     mix = F.struct((F.col("_slot") * block_rows + F.col("_number") % block_rows).alias("position"),
                    F.col("_slot").alias("block"), F.col("_pass").alias("pass"),
                    F.col("_source").alias("source"))

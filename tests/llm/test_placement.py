@@ -43,25 +43,30 @@ def test_overflow_goes_on_clockwise():
 
 @pytest.mark.parametrize("weights", [{"a": 1}, {"a": 5, "b": 3, "c": 1}, {"a": 0.97, "b": 0.03},
                                      {str(i): i + 1 for i in range(60)},
+                                     dict(zip("abcdefg", [1, 20, 17, 15, 14, 18, 171])),
                                      {str(i): 1 if i else 1000 for i in range(2000)}])
-def test_each_source_stays_within_one_block_of_its_share(spark, weights):
+def test_each_source_stays_within_one_block_of_its_share(weights):
     total, length = sum(weights.values()), 10_000
-    sources = spark.createDataFrame(
-        [(s, int(length * weights[s] / total) + 2, path) for s, path in mixing.fork_paths(weights).items()],
-        "source string, blocks int, path array<struct<share: bigint, first: bigint>>")
-    blocks = sources.select("source", "path", F.explode(F.sequence(F.lit(0), "blocks")).alias("block"))
-    slots = blocks.select("source", mixing.slot_of(F.col("block"), F.col("path")).alias("slot"))
-    found = slots.where(F.col("slot") < length).orderBy("slot").collect()
-    assert [r.slot for r in found] == list(range(length))
+    slots = mixing.schedule(weights, {s: int(length * w / total) + 2 for s, w in weights.items()})
+    found = sorted((at, s) for s, own in slots.items() for at in own if at < length)
+    assert [at for at, _ in found] == list(range(length))
     done = Counter()
-    for r in found:  # a source deviates most just before and just after one of its blocks
-        share = weights[r.source] / total
-        assert abs(done[r.source] - share * r.slot) < 1
-        done[r.source] += 1
-        assert abs(done[r.source] - share * (r.slot + 1)) < 1
+    for at, source in found:  # a source deviates most just before and just after one of its blocks
+        share = weights[source] / total
+        assert abs(done[source] - share * at) < 1
+        done[source] += 1
+        assert abs(done[source] - share * (at + 1)) < 1
     assert all(abs(done[s] - w / total * length) < 1 for s, w in weights.items())
 
 
+def test_blocks_grow_with_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 50)
+    docs = spark.range(6000).selectExpr("id doc_id", "if(id < 4800, 'a', 'b') source")
+    found = mixing.mix_sources(docs, {"a": 4, "b": 1}, block_rows=8).select("row.doc_id", "mix.*").collect()
+    assert Counter(r.position for r in found) == Counter(range(6000))
+    assert max(r.block for r in found) == 49
+
+
 def test_a_large_source_keeps_its_weight_among_two_thousand(spark):
     docs = spark.range(12_000).selectExpr(
         "id doc_id", "if(id < 4000, 'big', concat('s', id % 2000)) source")
@@ -85,7 +90,7 @@ def test_mixing_keeps_all_rows_in_scheduled_order(spark, tmp_path):
     done = Counter()
     for n, r in enumerate(found, 1):
         done[r.mix.source] += 1
-        assert all(abs(done[s] - n * w / 10) <= 2 * 8 for s, w in weights.items())
+        assert all(abs(done[s] - n * w / 10) <= 8 for s, w in weights.items())
 
 
 def test_a_tiny_source_is_not_read_without_end(spark):
