@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from alertlake.session import fresh_path
 
 LEAF = 256
+PASS_BLOCKS = 16  # query blocks that pass by one reading of a tree
 
 
 class VantagePointTree:
@@ -70,10 +71,20 @@ class VantagePointTree:
         found = np.full((len(queries), self.k), -1)
 
         def leaf(members: np.ndarray, rows: np.ndarray) -> None:
-            # Rounding lets copies tie, whichever way the products were summed.
-            near = np.round(points[rows, :-1] @ self.vectors[members].T / self.radius ** 2, 12)
+            # Fast products choose who may be among the best.  Products summed one by one then
+            # decide, as those are equal for equal vectors wherever they lie.
+            vectors = self.vectors[members]
+            near = queries[rows] @ vectors.T
             near[query_ids[rows, None] == self.ids[members]] = -np.inf
-            may = (near >= best[rows, -1:]).any(axis=1)
+            k = min(self.k, len(members))
+            entry = np.maximum(best[rows, -1], np.partition(near, -k, axis=1)[:, -k])
+            error = 1e-14 * length[rows, 0] * np.sqrt(np.square(vectors).sum(axis=1).max()) * len(vectors.T)
+            q, m = np.nonzero((near >= (entry - error)[:, None]) & (near > -np.inf))
+            near.fill(-np.inf)
+            for part in range(0, len(q), 65_536):
+                a, b = q[part:part + 65_536], m[part:part + 65_536]
+                near[a, b] = (queries[rows[a]] * vectors[b]).sum(axis=1)
+            may = (near > -np.inf).any(axis=1)
             rows, near = rows[may], near[may]
             score = np.concatenate([best[rows], near], axis=1)
             who = np.concatenate([found[rows], np.broadcast_to(members, near.shape)], axis=1)
@@ -93,7 +104,8 @@ class VantagePointTree:
             for side, first in ((0, ~outside_first), (1, outside_first), (1, ~outside_first),
                                 (0, outside_first)):
                 # The distance of the k-th found: both ends lie on one sphere.
-                worst = self.radius * np.sqrt(np.maximum(2 - 2 * best[rows, -1], 0))
+                cosine = best[rows, -1] / length[rows, 0] / self.radius
+                worst = self.radius * np.sqrt(np.maximum(2 - 2 * cosine, 0) + 1e-14)
                 go = first & (bounds[side] * relax <= worst + 1e-9 * self.radius)
                 if go.any():
                     visit(sides[side][2], rows[go])
@@ -138,20 +150,33 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, relax: float = 1.0,
 
     trees = blocks(points, "shard", shards, plant, "shard int, tree binary")
     queries = points.where(is_query)
-    asked = blocks(queries, "block", max(1, ceil(queries.count() / block_rows)), gather,
+    n_blocks = max(1, ceil(queries.count() / block_rows))
+    asked = blocks(queries, "block", n_blocks, gather,
                    "block int, queries binary")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grown = None
         for batch in batches:
             for tree, block in zip(batch.column("tree"), batch.column("queries")):
+                if tree.is_valid:
+                    grown = pickle.loads(tree.as_py())
+                    continue
                 ids, rows = pickle.loads(block.as_py())
-                query, near, score = pickle.loads(tree.as_py()).search(ids, rows, relax)
+                query, near, score = grown.search(ids, rows, relax)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids[query]), pa.array(near), pa.array(score)],
                     ["query_id", "vec_id", "score"])
 
-    every = F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")
-    near = (asked.select("queries", every).join(trees, "shard").select("tree", "queries")
+    # A tree comes first and the query blocks pass by it.  Many blocks are dealt to several
+    # passes, so that more tasks can share a shard.
+    def numbers(end: int) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(end - 1)))
+
+    passes = ceil(n_blocks / PASS_BLOCKS)
+    meetings = trees.select("shard", numbers(passes).alias("pass"), "tree", F.lit(None).alias("queries")).union(
+        asked.select(numbers(shards).alias("shard"), F.col("block") % passes, F.lit(None), "queries"))
+    near = (meetings.repartition("shard", "pass")
+            .sortWithinPartitions("shard", "pass", F.col("tree").isNull()).select("tree", "queries")
             .mapInArrow(search, "query_id bigint, vec_id bigint, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

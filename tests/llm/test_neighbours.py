@@ -27,7 +27,7 @@ def brute_force(rows: list[tuple], k: int) -> dict[int, list[int]]:
     usable = {i: np.array(v, float) for i, v, *_ in rows
               if i is not None and v and None not in v and np.isfinite(v).all() and any(v)}
     ids, x = np.array(sorted(usable)), np.array([usable[i] for i in sorted(usable)])
-    scores = np.round((x[:, None, :] * x[None]).sum(axis=2), 10)
+    scores = (x[:, None, :] * x[None]).sum(axis=2)
     return {int(q): [int(i) for i in ids[np.lexsort((ids, -scores[n]))] if i != q][:k]
             for n, q in enumerate(ids) if q % 20 == 0}
 
@@ -44,6 +44,17 @@ def test_exact_search(spark, n):
     assert got == brute_force(rows, 20)
 
 
+@pytest.mark.parametrize("factor", [1e3, 1e12])
+def test_one_vector_much_longer_than_the_rest(spark, factor):
+    rows = vectors(900)
+    rows[40] = (40, [factor * x for x in rows[40][1]], "x", "y")
+    found = vptree.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0, shard_rows=400)
+    got = {}
+    for r in found.orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == brute_force(rows, 20)
+
+
 def test_relaxed_search_keeps_most_neighbours(spark):
     rows = vectors(1500)
     found = vptree.nearest(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0,
