@@ -21,7 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from alertlake.session import cut_lineage
+
 N_STATISTICS = 10
+SHRINKAGES = [(pooling, ridge) for pooling in (0.1, 0.5, 0.9) for ridge in (0.0001, 0.001, 0.01, 0.1)]
 KINDS = np.zeros((4, 256), bool)  # byte values: upper-case letters, digits, sentence marks, symbols
 KINDS[0, 65:91] = KINDS[1, 48:58] = True
 KINDS[2, list(b".,;:?'\"-()")] = True
@@ -80,41 +83,64 @@ def text_statistics(text: Column | str) -> Column:
     return pandas_udf(lambda texts: texts.map(statistics), "array<double>")(text)
 
 
-def fit(labelled: DataFrame, pooling: float = 0.9, ridge: float = 0.01) -> Discriminant | Constant:
-    """Learn from rows with the ``statistics`` of a text and a ``label`` (0 or 1; others are
-    left out).
+def _moments(labelled: DataFrame) -> dict[tuple[bool, int], np.ndarray]:
+    """For both parts of the rows and both labels, the sums of 1, of each statistic and of
+    each product of two.  ``tuning`` marks the part that shrinkages are compared on."""
+    x = F.array(F.lit(1.0), *(F.col("statistics")[i] for i in range(N_STATISTICS)))
+    n = N_STATISTICS + 1
+    sums = [F.sum(x[i] * x[j]) for i in range(n) for j in range(n)]
+    rows = labelled.groupBy("tuning", "label").agg(F.array(*sums)).collect()
+    return {(r[0], r[1]): np.array(r[2]).reshape(n, n) for r in rows}
 
-    ``pooling`` and ``ridge`` are the weights of the common covariance and of
-    the identity.  With labels of one class only, every score is that class;
-    with none, every score is one half.
-    """
-    n = N_STATISTICS
-    pairs = [(i, j) for i in range(n) for j in range(i, n)]
-    x = F.col("statistics")
-    rows = (labelled.where(F.col("label").isin(0, 1))
-            .groupBy("label").agg(F.count(x).alias("n"), F.array(*[F.sum(x[i]) for i in range(n)]),
-                                  F.array(*[F.sum(x[i] * x[j]) for i, j in pairs]))
-            .orderBy("label").collect())
-    if len(rows) < 2:
-        return Constant(float(rows[0]["label"]) if rows else 0.5)
-    counts = np.array([r[1] for r in rows], float)
-    means = np.array([r[2] for r in rows]) / counts[:, None]
-    covariances = np.zeros((2, n, n))
-    for k, r in enumerate(rows):
-        for (i, j), total in zip(pairs, r[3]):
-            covariances[k, i, j] = covariances[k, j, i] = (
-                total / counts[k] - means[k, i] * means[k, j])
+
+def discriminant(moments: list[np.ndarray], pooling: float, ridge: float) -> Discriminant:
+    """The model of two classes' moments.  ``pooling`` and ``ridge`` are the weights of the
+    common covariance and of the identity."""
+    counts = np.array([m[0, 0] for m in moments])
+    means = np.array([m[0, 1:] for m in moments]) / counts[:, None]
+    covariances = [m[1:, 1:] / c - np.outer(u, u) for m, c, u in zip(moments, counts, means)]
     common = np.average(covariances, axis=0, weights=counts)
     whiteners, constants = [], []
     for covariance, count in zip(covariances, counts):
         shrunk = (1 - pooling) * covariance + pooling * common
-        level = max(np.trace(shrunk) / n, 1e-9)
-        factor = np.linalg.cholesky((1 - ridge) * shrunk + ridge * level * np.eye(n))
+        level = max(np.trace(shrunk) / N_STATISTICS, 1e-9)
+        factor = np.linalg.cholesky((1 - ridge) * shrunk + ridge * level * np.eye(N_STATISTICS))
         whiteners.append(np.linalg.inv(factor))
         constants.append(np.log(count / counts.sum()) - np.log(np.diag(factor)).sum())
     return Discriminant(means, np.array(whiteners), np.array(constants))
 
 
+def fit(labelled: DataFrame) -> Discriminant | Constant:
+    """Learn from rows with the ``statistics`` of a text and a ``label`` (0 or 1; others are
+    left out).  Repeated rows count as often as they are there.
+
+    A quarter of the rows chooses among ``SHRINKAGES`` those whose model, learned from the
+    other rows, gives them the smallest log loss; all rows then give the final model.  With
+    labels of one class only, every score is that class; with none, every score is one half.
+    """
+    tuning = F.pmod(F.xxhash64("statistics"), F.lit(4)) == 0
+    labelled = cut_lineage(labelled.where(F.col("label").isin(0, 1))
+                           .select("statistics", F.col("label").cast("int"), tuning.alias("tuning")))
+    moments = _moments(labelled)
+    classes = {label for _, label in moments}
+    if len(classes) < 2:
+        return Constant(float(classes.pop()) if classes else 0.5)
+    whole = [sum(m for (_, own), m in moments.items() if own == label) for label in (0, 1)]
+    if len(moments) < 4:  # too few rows to hold some back
+        return discriminant(whole, *SHRINKAGES[-1])
+    models = [discriminant([moments[False, 0], moments[False, 1]], *s) for s in SHRINKAGES]
+
+    @pandas_udf("array<double>")
+    def losses(rows: pd.Series, labels: pd.Series) -> pd.Series:
+        x, sure = np.stack(rows), np.where(labels == 1, 1.0, -1.0)
+        chances = [0.5 + sure * (m.scores(x) - 0.5) for m in models]
+        return pd.Series(list(-np.log(np.maximum(chances, 1e-12)).T))
+
+    found = labelled.where("tuning").select(losses("statistics", "label").alias("loss"))
+    means = found.agg(*(F.avg(F.col("loss")[i]) for i in range(len(models)))).first()
+    return discriminant(whole, *SHRINKAGES[int(np.argmin(means))])
+
+
 def quality_score(text: Column | str, model: Discriminant | Constant) -> Column:
     """The model's score of a text column, from 0 to 1."""
     @pandas_udf("double")

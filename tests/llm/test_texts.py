@@ -131,9 +131,8 @@ def _labelled(spark, n: int, seed: int):
     return spark.createDataFrame(rows, "doc_id bigint, text string, label int")
 
 
-def _fit(labelled, **settings):
-    return quality.fit(labelled.select(
-        "label", quality.text_statistics("text").alias("statistics")), **settings)
+def _fit(labelled):
+    return quality.fit(labelled.select("label", quality.text_statistics("text").alias("statistics")))
 
 
 def test_classifier_tells_held_out_documents_apart(spark):
@@ -142,9 +141,23 @@ def test_classifier_tells_held_out_documents_apart(spark):
     assert sum((r.score >= 0.3) == r.label for r in scored) >= 0.97 * len(scored)
 
 
-def test_density_matches_the_textbook_formula(spark):
+def test_documents_that_are_held_out_teach_nothing(spark, tmp_path):
+    """Labels of held-out documents are all wrong here, and change no score."""
+    docs = _labelled(spark, 400, 1)
+    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs.drop("label").write.parquet(f"{tmp_path}/documents.parquet")
+    wrong = F.when(held, 1 - F.col("label")).otherwise(F.col("label"))
+    docs.select("doc_id", wrong.alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    found = jobs.document_quality(spark, str(tmp_path)).join(docs.withColumn("held", held), "doc_id").collect()
+    assert len(found) == 400
+    assert all(r.held_out == r.held and r.predicted == (r.score >= 0.3) for r in found)
+    assert sum(r.predicted == r.label for r in found if r.held) >= 0.95 * sum(r.held for r in found)
+
+
+def test_density_matches_the_textbook_formula(spark, monkeypatch):
     docs = _labelled(spark, 200, 1)
-    model = _fit(docs, pooling=0.2, ridge=0.1)
+    monkeypatch.setattr(quality, "SHRINKAGES", [(0.2, 0.1)])
+    model = _fit(docs)
     rows = [(quality.statistics(r.text), r.label) for r in docs.collect()]
     every = np.array([s for s, _ in rows])
     classes = [np.array([s for s, label in rows if label == k]) for k in (0, 1)]
