@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from alertlake.llm.tokens import encoded_parts
+from alertlake.llm.workers import tidy
 
 PART_BYTES = 2 << 20  # of text that is packed together
 TIERS = (256, 512, 1024, 2048)
@@ -141,4 +142,4 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
             ], ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset", "tier",
                 "step_group"])
 
-    return docs.select("doc_id", "text").mapInArrow(packed, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(tidy(packed), SCHEMA)

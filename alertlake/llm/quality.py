@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from alertlake.llm.workers import tidy
 from alertlake.session import cut_lineage
 
 N_STATISTICS = 10
@@ -80,7 +81,15 @@ class Constant:
 
 def text_statistics(text: Column | str) -> Column:
     """The statistics of a text column as an array."""
-    return pandas_udf(lambda texts: texts.map(statistics), "array<double>")(text)
+    def described(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in batches:
+            yield texts.map(statistics)
+
+    @pandas_udf("array<double>")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from tidy(described)(batches)
+
+    return run(text)
 
 
 def _moments(labelled: DataFrame) -> dict[tuple[bool, int], np.ndarray]:
@@ -143,10 +152,13 @@ def fit(labelled: DataFrame) -> Discriminant | Constant:
 
 def quality_score(text: Column | str, model: Discriminant | Constant) -> Column:
     """The model's score of a text column, from 0 to 1."""
-    @pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             x = np.array([statistics(t) for t in texts], float).reshape(-1, N_STATISTICS)
             yield pd.Series(model.scores(x))
 
-    return score(text)
+    @pandas_udf("double")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        yield from tidy(score)(batches)
+
+    return run(text)

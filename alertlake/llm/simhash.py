@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from alertlake.llm.workers import tidy
 from alertlake.operators.graph import component_labels
 from alertlake.session import cut_lineage
 
@@ -65,7 +66,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id bigint, fingerprint bigint")
+    return docs.select("doc_id", "text").mapInArrow(tidy(hashed), "doc_id bigint, fingerprint bigint")
 
 
 def key_sets(shared: int, size: int = KEY_BYTES) -> list[tuple[int, ...]]:
@@ -156,7 +157,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
                         [pa.array(pairs[:, i].copy().view(np.int64)) for i in (0, 1)],
                         ["src", "dst"])
 
-    return listed.mapInArrow(linked, "src bigint, dst bigint").distinct()
+    return listed.mapInArrow(tidy(linked), "src bigint, dst bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:

@@ -35,7 +35,7 @@ class WordEncoder:
     ``max_pieces`` bounds the memory of the table: a full one starts anew.
     """
 
-    def __init__(self, path: str, max_pieces: int = 1_000_000):
+    def __init__(self, path: str, max_pieces: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.max_pieces = max_pieces
