@@ -6,7 +6,7 @@ members are only read as text or numbers after their stored kind is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Kinds reported by schema_of_variant for JSON numbers.
@@ -53,16 +53,31 @@ def integer_member(v: Column, path: str) -> Column:
     return F.when(kind(m) == "BIGINT", F.variant_get(m, "$", "bigint"))
 
 
-def is_whole_value(text: Column) -> Column:
-    """True when the text is one JSON value and nothing else.
+def parse_whole(text: Column) -> Column:
+    """The text in parsed form, for ``is_whole`` and for paths that start with ``$[0]``.
 
     Spark's parsers ignore what follows the first value.  So the text is parsed as the
     first of two array elements, and its own digest, which it can't contain, as the
     second; that is found only if the text is one value.
     """
     digest = F.md5(text)
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    return F.coalesce(F.try_variant_get(both, "$[1]", "string") == digest, F.lit(False))
+    both = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    return F.struct(F.try_parse_json(both).alias("both"), digest.alias("digest"))
+
+
+def is_whole(parsed: Column) -> Column:
+    """True when a text given to ``parse_whole`` was one JSON value and nothing else."""
+    return F.coalesce(F.try_variant_get(parsed["both"], "$[1]", "string") == parsed["digest"], F.lit(False))
+
+
+def is_whole_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing else."""
+    return is_whole(parse_whole(text))
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """A repeated member name is valid JSON; the last one counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def starts_object(text: Column) -> Column:

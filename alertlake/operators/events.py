@@ -91,6 +91,7 @@ def event_doc(df: DataFrame) -> DataFrame:
     Nulls are written as JSON null, ``raw_data`` is nested as parsed JSON and
     ``timestamp`` is an HTTP date in UTC.
     """
+    J.allow_repeated_members(df.sparkSession)
     doc = F.struct(
         F.col("id"), F.col("event_type"), F.col("subtype"), F.col("street"), F.col("city"),
         F.col("location"), utc_http_date(F.col("timestamp")).alias("timestamp"),
@@ -118,9 +119,11 @@ def type_subtype_matrix(incidents: DataFrame) -> DataFrame:
 def raw_field_inventory(incidents: DataFrame) -> DataFrame:
     """Top-level members of the raw payloads: rows having each, rows where it is null.
 
-    Payloads that are not JSON objects parse to null and are skipped.
+    Payloads that are not one JSON object are skipped.
     """
-    members = F.from_json(F.col("raw_data"), "map<string,string>")
+    raw = F.col("raw_data")
+    members = F.when(J.starts_object(raw) & J.is_whole_value(raw), F.from_json(raw, "map<string,string>"))
+    J.allow_repeated_members(incidents.sparkSession)
     return (incidents.select(F.explode(members).alias("field", "_v"))
             .groupBy("field")
             .agg(F.count(F.lit(1)).alias("rows"),
@@ -176,6 +179,7 @@ def assert_integrity(incidents: DataFrame, sample: int = 20) -> None:
 def with_raw_fields(incidents: DataFrame) -> DataFrame:
     """Add details of the alert that only its raw payload holds, each null unless it has the
     right JSON type."""
+    J.allow_repeated_members(incidents.sparkSession)
     raw = F.try_parse_json(F.col("raw_data"))
     millis = J.integer_member(raw, "$.pubMillis")
     published = F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), F.timestamp_millis(millis))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from alertlake.functions import json as J
 from alertlake.functions.geo import valid_point
 from alertlake.functions.time import MICROS_PER_HOUR, seconds_between, utc_date, utc_floor
+from alertlake.session import fresh_path
 
 ARRIVAL = ["fetched_at", "tile_order", "pos"]
 RESPONSE_KEY = ["fetched_at", "tile_order"]
@@ -31,71 +32,100 @@ SIGHTING_COLUMNS = ["fetched_at", "tile_order", "pos", "id", "event_type", "subt
 MISSING, NOT_NUMBER, OUT_OF_RANGE = "missing", "not_number", "out_of_range"
 
 
-def _allow_repeated_members(responses: DataFrame) -> None:
-    """A repeated member name is valid JSON; the last one counts."""
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def status_ok() -> Column:
     return F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
 
 
-def alert_count(body: Column) -> Column:
-    """Elements of the body's alerts array: 0 when alerts is absent or null, SQL null when
-    the body is not one JSON object or alerts is something else."""
-    array = F.from_json(body, "alerts ARRAY<VARIANT>")["alerts"]
-    alerts = F.from_json(body, "alerts VARIANT")["alerts"]
-    return F.when(J.starts_object(body) & J.is_whole_value(body),
-                  F.coalesce(F.array_size(array), F.when(alerts.isNull() | J.is_json_null(alerts), 0)))
+def _answers(responses: DataFrame, name: str) -> DataFrame:
+    """The responses without their bodies, but with ``_array``, the array of that name in an
+    answer, and ``_size``: 0 when the array is absent or null, SQL null when the body is not
+    one JSON object or the member is something else.
 
-
-def classify(responses: DataFrame) -> DataFrame:
-    """Add ``outcome`` and ``alerts``, the number of alerts in an ok response."""
-    _allow_repeated_members(responses)
-    count = F.col("_count")
+    Each body is parsed once: as the element of an array that is then exploded, the parsed
+    form is a column, which Spark doesn't work out again for each use.
+    """
+    J.allow_repeated_members(responses.sparkSession)
+    body, parsed = F.col("body"), F.col("_parsed")
+    once = responses.select(
+        *(c for c in responses.columns if c != "body"),
+        F.explode(F.array(F.when(status_ok() & J.starts_object(body), J.parse_whole(body)))).alias("_parsed"))
+    array = F.try_variant_get(parsed["both"], f"$[0].{name}", "array<variant>")
+    found = F.try_variant_get(parsed["both"], f"$[0].{name}", "variant")
+    size = F.coalesce(F.array_size(array), F.when(found.isNull() | J.is_json_null(found), 0))
+    return once.select("*", array.alias("_array"), F.when(J.is_whole(parsed), size).alias("_size")).drop("_parsed")
+
+
+def _with_outcome(answers: DataFrame) -> DataFrame:
     outcome = (F.when(~status_ok(), F.lit(HTTP_ERROR))
-               .when(count.isNull(), F.lit(MALFORMED))
-               .when(count == 0, F.lit(EMPTY))
+               .when(F.col("_size").isNull(), F.lit(MALFORMED))
+               .when(F.col("_size") == 0, F.lit(EMPTY))
                .otherwise(F.lit(OK)))
-    return (responses.withColumn("_count", F.when(status_ok(), alert_count(F.col("body"))))
-            .withColumns({"outcome": outcome, "alerts": F.coalesce(count, F.lit(0))})
-            .drop("_count"))
+    return answers.withColumns({"outcome": outcome, "alerts": F.coalesce("_size", F.lit(0))})
+
+
+def classify(responses: DataFrame) -> DataFrame:
+    """Replace the body by ``outcome`` and ``alerts``, the number of alerts in an ok response."""
+    return _with_outcome(_answers(responses, "alerts")).drop("_size", "_array")
+
 
+def members_of_array(responses: DataFrame, name: str) -> DataFrame:
+    """``pos`` and ``element`` of an array in the bodies that are JSON objects."""
+    held = F.when(F.col("_size") > 0, F.col("_array"))
+    return _answers(responses, name).select(*RESPONSE_KEY, F.posexplode(held).alias("pos", "element"))
 
-def members_of_array(responses: DataFrame, name: str, condition: Column) -> DataFrame:
-    """``pos`` and ``element`` of an array in the bodies that meet a condition.
 
-    The generator checks and splits the body itself: a filter on either in front of it
-    would parse every body several times.
+def without_copies(responses: DataFrame) -> DataFrame:
+    """The responses, read from files, with one row for each that was delivered repeatedly.
+
+    Copies are found by key and known by file and row, so no body is shuffled.  They are few
+    and written first; knowing their size, Spark can send them to the responses.
     """
-    _allow_repeated_members(responses)
-    array = F.from_json(F.col("body"), f"{name} ARRAY<VARIANT>")[name]
-    return responses.select(*RESPONSE_KEY, F.posexplode(F.when(condition, array)).alias("pos", "element"))
+    spark, path = responses.sparkSession, fresh_path(responses.sparkSession, "repeated-responses")
+    row = F.struct("_metadata.file_path", "_metadata.row_index")
+    repeated = (responses.select(*RESPONSE_KEY, row.alias("_row")).groupBy(*RESPONSE_KEY)
+                .agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1"))
+    repeated.drop("_n").write.parquet(path)
+    return (responses.withColumn("_row", row).join(spark.read.parquet(path), RESPONSE_KEY, "left")
+            .where(F.col("_first").isNull() | (F.col("_first") == F.col("_row")))
+            .select(*responses.columns))
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """One row per distinct response: http_status, outcome and alert count.
 
-    The body is parsed before the copies are dropped, so the shuffle carries
-    only the narrow outcome columns.
+    ``responses`` may also be the parsed alerts of ``landed_alerts``.  Copies are dropped
+    among the narrow outcome columns.
     """
-    return (classify(responses)
-            .select("fetched_at", "tile_order", "http_status", "outcome", "alerts")
+    found = classify(responses) if "body" in responses.columns else responses
+    return (found.select("fetched_at", "tile_order", "http_status", "outcome", "alerts")
             .dropDuplicates(RESPONSE_KEY))
 
 
-def sightings(responses: DataFrame) -> DataFrame:
+def sightings(landed: DataFrame) -> DataFrame:
     """One row per element of ``alerts`` of every ok response, copies included.
 
+    ``landed`` holds responses or the parsed alerts of ``landed_alerts``.  A response
+    delivered twice yields its sightings twice; callers that emit sightings drop copies on
+    the arrival key.
+    """
+    found = landed_alerts(landed) if "body" in landed.columns else landed
+    return found.where(F.col("pos").isNotNull()).select(*SIGHTING_COLUMNS, "reason")
+
+
+def landed_alerts(responses: DataFrame) -> DataFrame:
+    """The alerts of all responses beside the outcome of each, from one parse of its body.
+    A response without alerts has one row without ``pos``.
+
     Adds normalized members (text only when the member is a JSON string,
     coordinates only when JSON numbers), ``raw_data`` (the element as JSON
     text), ``timestamp`` (= fetched_at) and ``reason`` (null when the point is
-    valid).  A response delivered twice yields its sightings twice; callers
-    that emit sightings drop copies on the arrival key.
+    valid).
     """
-    body, a, x, y = F.col("body"), F.col("element"), F.col("_x"), F.col("_y")
-    answered = status_ok() & J.starts_object(body) & J.is_whole_value(body)
-    exploded = (members_of_array(responses, "alerts", answered)
+    a, x, y = F.col("element"), F.col("_x"), F.col("_y")
+    held = F.when(F.col("_size") > 0, F.col("_array"))
+    exploded = (_with_outcome(_answers(responses, "alerts"))
+                .select(*RESPONSE_KEY, "http_status", "outcome", "alerts",
+                        F.posexplode_outer(held).alias("pos", "element"))
                 .withColumn("raw_data", F.to_json(a))
                 .withColumn("_x", J.member(a, "$.location.x"))
                 .withColumn("_y", J.member(a, "$.location.y")))
@@ -115,12 +145,12 @@ def sightings(responses: DataFrame) -> DataFrame:
         lon.alias("lon"), lat.alias("lat"),
         F.col("fetched_at").alias("timestamp"),
         "raw_data",
-        reason.alias("reason"))
+        reason.alias("reason"), "http_status", "outcome", "alerts")
 
 
 def alert_sightings(responses: DataFrame) -> DataFrame:
-    """Distinct sightings in the published column order."""
-    return sightings(responses).dropDuplicates(ARRIVAL).select(*SIGHTING_COLUMNS)
+    """Distinct sightings in the published column order.  ``responses`` is read from files."""
+    return sightings(without_copies(responses)).select(*SIGHTING_COLUMNS)
 
 
 def rejected_alerts(sights: DataFrame) -> DataFrame:

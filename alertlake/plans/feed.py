@@ -32,6 +32,12 @@ def _write(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def staged_alerts(responses: DataFrame) -> DataFrame:
+    """The parsed alerts and outcomes of responses as a written table, for jobs that read
+    them more than once."""
+    return _write(feed.landed_alerts(responses), fresh_path(responses.sparkSession, "landed-alerts"))
+
+
 def ingest_landing(responses: DataFrame, store: EventStore, out_root: str,
                    batch_id: int) -> IngestResult:
     """Ingest one landing of responses as batch ``batch_id`` of ``store``.
@@ -46,8 +52,9 @@ def ingest_landing(responses: DataFrame, store: EventStore, out_root: str,
     """
     out = out_root.rstrip("/")
     part = f"batch_id={int(batch_id)}"
-    outcomes = _write(feed.response_outcomes(responses), f"{out}/outcomes/{part}")
-    sights = _write(feed.sightings(responses), f"{out}/sightings/{part}")
+    landed = _write(feed.landed_alerts(responses), f"{out}/sightings/{part}")
+    outcomes = _write(feed.response_outcomes(landed), f"{out}/outcomes/{part}")
+    sights = feed.sightings(landed)
     quarantine = _write(feed.rejected_alerts(sights), f"{out}/quarantine/{part}")
     first = feed.first_sighting(feed.valid_sightings(sights))
     new = feed.new_events(first, store.read(before_batch=batch_id).select("id"))
@@ -105,10 +112,11 @@ def cycle_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def insert_outcomes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    sights = feed.sightings(t.responses)
+    landed = staged_alerts(t.responses)
+    sights = feed.sightings(landed)
     first = feed.first_sighting(feed.valid_sightings(sights))
     appended = feed.new_events(first, t.incidents.select("id"))
-    return feed.insert_outcomes(feed.response_outcomes(t.responses), sights, appended)
+    return feed.insert_outcomes(feed.response_outcomes(landed), sights, appended)
 
 
 def alert_lifetimes(spark: SparkSession, root: str) -> DataFrame:
