@@ -36,6 +36,20 @@ def grid_cell(value: Column, cell_deg: float) -> Column:
     return F.floor(value / F.lit(float(cell_deg))).cast("bigint")
 
 
+def z_order(lon: Column, lat: Column, bits: int = 24) -> Column:
+    """The place of a point on a curve that fills the world square by square, so that points
+    that follow one another lie in a compact area: the bits of both coordinates in turn."""
+    def spread(share: Column) -> Column:
+        value = F.least(F.floor(share * float(1 << bits)).cast("bigint"), F.lit((1 << bits) - 1))
+        for shift in (16, 8, 4, 2, 1):
+            # Groups of ``shift`` bits stay, with gaps as wide between them.
+            kept = sum(((1 << shift) - 1) << at for at in range(0, 2 * bits, 2 * shift))
+            value = value.bitwiseOR(F.shiftleft(value, shift)).bitwiseAND(F.lit(kept))
+        return value
+
+    return F.shiftleft(spread((lon + 180) / 360), 1).bitwiseOR(spread((lat + 90) / 180))
+
+
 def radius_box(lon0: float, lat0: float, radius_km: float,
                earth_km: float = EARTH_RADIUS_KM) -> tuple[float, float, float, float]:
     """A lon/lat rectangle that contains every point within ``radius_km``.

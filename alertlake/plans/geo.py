@@ -7,6 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from alertlake.functions.geo import z_order
 from alertlake.functions.time import utc_date
 from alertlake.operators import geo
 from alertlake.operators.graph import duplicate_groups
@@ -55,18 +56,19 @@ def location_clusters(spark: SparkSession, root: str, k: int = 5, seed: int = 42
 
 def write_geo_clustered(spark: SparkSession, root: str, cell_deg: float = 0.1,
                         bytes_per_file: int = BYTES_PER_FILE) -> DataFrame:
-    """Rewrite the store to a new path laid out by grid cell.
+    """Rewrite the store to a new path laid out by location, with each event's grid cell.
 
-    Range partitioning on the cell and the point gives each file a compact area,
-    several files to a crowded cell, and sorting inside files tightens the lon/lat
-    statistics Parquet uses to skip row groups for rectangle and distance queries.
+    Range partitioning along a space-filling curve gives each file a compact area, smaller
+    where events crowd, and sorting inside files tightens the lon/lat statistics Parquet
+    uses to skip row groups for rectangle and distance queries.
     """
     src = Tables(spark, root).incidents
     rows, _, size = stored_size(src)
     files = max(1, ceil(size / bytes_per_file))
     laid_out = (geo.with_grid_cells(src, cell_deg)
-                .repartitionByRange(files, "cell_x", "cell_y", "lon", "lat")
-                .sortWithinPartitions("cell_x", "cell_y", "lon", "lat"))
+                .withColumn("_place", z_order(F.col("lon"), F.col("lat")))
+                .repartitionByRange(files, "_place", "lon", "lat")
+                .sortWithinPartitions("_place", "lon", "lat").drop("_place"))
     path = fresh_path(spark, "geo-clustered")
     laid_out.write.parquet(path)
     out = spark.read.schema(INCIDENTS + ", cell_x BIGINT, cell_y BIGINT").parquet(path)

@@ -36,6 +36,7 @@ ENTRIES = (
 
 SCHEMAS = {
     "responses": RESPONSES,
+    "polls": RESPONSES,
     "incidents": INCIDENTS,
     "sectors": SECTORS,
     "budgets": BUDGETS,

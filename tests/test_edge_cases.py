@@ -7,7 +7,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from alertlake.functions.geo import z_order
 from alertlake.operators import cache, events, feed, geo
 from alertlake.operators import requests as rq
 from alertlake.sources.schemas import BUDGETS, INCIDENTS, REQUESTS, RESPONSES, SECTORS, WRITES
@@ -245,3 +247,15 @@ def test_many_reports_at_one_point_give_few_links(spark):
     assert same.count() + link_pairs(ends, 0.1, 60.0).count() < 1.1 * 20_050
     events = crowd.unionByName(near).withColumnsRenamed({"kind": "event_type", "ts": "fetched_at"})
     assert {tuple(r)[1:] for r in duplicate_groups(events).collect()} == {("00000", 20_050)}
+
+
+def test_curve_takes_the_bits_of_both_coordinates_in_turn(spark):
+    points = [(-180.0, -90.0), (180.0, 90.0), (-70.65, -33.44), (12.5, 41.9), (0.0, 0.0)]
+    found = spark.createDataFrame(points, "lon double, lat double").select(z_order(F.col("lon"), F.col("lat")))
+
+    def bits(share: float) -> str:
+        return f"{min(int(share * 2**24), 2**24 - 1):024b}"
+
+    want = [int("".join(x + y for x, y in zip(bits((lon + 180) / 360), bits((lat + 90) / 180))), 2)
+            for lon, lat in points]
+    assert [r[0] for r in found.collect()] == want
