@@ -124,7 +124,11 @@ def raw_field_inventory(incidents: DataFrame) -> DataFrame:
     raw = F.col("raw_data")
     members = F.when(J.starts_object(raw) & J.is_whole_value(raw), F.from_json(raw, "map<string,string>"))
     J.allow_repeated_members(incidents.sparkSession)
-    return (incidents.select(F.explode(members).alias("field", "_v"))
+    # Of members with one name the last counts.
+    backwards = F.reverse(F.map_entries(members))
+    names = F.transform(backwards, lambda m: m["key"])
+    last = F.filter(backwards, lambda m, i: F.array_position(names, m["key"]) == i + 1)
+    return (incidents.select(F.inline(last).alias("field", "_v"))
             .groupBy("field")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_if(F.col("_v").isNull()).alias("null_rows")))
