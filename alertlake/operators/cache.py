@@ -16,13 +16,14 @@ and everything but the values themselves is worked out on narrow rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertlake.functions.text import item_size, utf8_len
 from alertlake.functions.time import utc_date
 from alertlake.operators.events import event_doc
 from alertlake.operators.ordering import running_total
+from alertlake.session import cut_lineage
 
 FIFO, LFU = "FIFO", "LFU"
 
@@ -37,9 +38,9 @@ def _budgeted(df: DataFrame, budgets: DataFrame) -> DataFrame:
     return df.join(b, "workload", "left")
 
 
-def _fits(size_col, max_col="max_bytes", pct_col="fill_pct"):
+def _fits(size) -> Column:
     """size <= max_bytes * fill_pct / 100, compared exactly in integers."""
-    return F.col(size_col) * 100 <= F.col(max_col) * F.col(pct_col)
+    return size * 100 <= F.col("max_bytes") * F.col("fill_pct")
 
 
 def usable_bytes():
@@ -56,7 +57,7 @@ def sized_writes(writes: DataFrame) -> DataFrame:
 def reject_oversize(writes: DataFrame, budgets: DataFrame) -> DataFrame:
     """Writes larger than their workload's usable budget on their own."""
     return (_budgeted(sized_writes(writes), budgets)
-            .where(F.col("max_bytes").isNotNull() & ~_fits("size"))
+            .where(F.col("max_bytes").isNotNull() & ~_fits(F.col("size")))
             .select("seq", "workload", "item_key", F.col("size").alias("size_bytes"),
                     usable_bytes().alias("usable_bytes")))
 
@@ -68,7 +69,7 @@ def current_entries(writes: DataFrame, budgets: DataFrame) -> DataFrame:
     each map task, so a key written very often never gathers in one task.
     """
     fitting = (_budgeted(sized_writes(writes), budgets)
-               .where(F.col("max_bytes").isNull() | _fits("size")))
+               .where(F.col("max_bytes").isNull() | _fits(F.col("size"))))
     return (fitting.groupBy("workload", "item_key")
             .agg(F.max_by("size", "seq").alias("size_bytes"),
                  F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
@@ -88,6 +89,22 @@ def upsert_latest(writes: DataFrame, budgets: DataFrame) -> DataFrame:
         "workload", "item_key", "value", "size_bytes", "first_seq", "last_seq", "puts")
 
 
+def merge_puts(writes: DataFrame, budgets: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries that change by the puts after those in ``entries``, with their new rows.
+
+    Puts are numbered as they are logged, so the later ones have higher numbers.  Only their
+    values are read, and of the entries only the keys and counts.
+    """
+    last = entries.agg(F.max("last_seq")).first()[0]
+    later = writes if last is None else writes.where(F.col("seq") > last)
+    known = entries.select("workload", "item_key", F.col("first_seq").alias("_first"),
+                           F.col("puts").alias("_puts"))
+    return (upsert_latest(later, budgets).join(known, ["workload", "item_key"], "left")
+            .withColumn("first_seq", F.coalesce("_first", "first_seq"))
+            .withColumn("puts", F.col("puts") + F.coalesce("_puts", F.lit(0)))
+            .drop("_first", "_puts"))
+
+
 def retain(entries: DataFrame, frequencies: DataFrame, budgets: DataFrame,
            policy: str | None = None, num_ranges: int | None = None) -> DataFrame:
     """Flag ``retained`` on every entry under its workload's budget and policy.
@@ -98,6 +115,10 @@ def retain(entries: DataFrame, frequencies: DataFrame, budgets: DataFrame,
     including it fits the usable budget, so retention stops at the first entry
     that does not fit.  Entries of workloads without a budget are dropped.
     ``policy`` overrides the budgets' policy for every workload.
+
+    Bytes are first added up by ranges of the order: 65,536 positions (FIFO) or one access
+    count (LFU).  Ranges before the budget's end are kept whole and those after it dropped
+    whole, so only the entries of the range where it ends are put in order.
     """
     e = (entries.join(frequencies.select("workload", "item_key", "freq", "last_access"),
                       ["workload", "item_key"], "left")
@@ -105,13 +126,22 @@ def retain(entries: DataFrame, frequencies: DataFrame, budgets: DataFrame,
     if policy is not None:
         e = e.withColumn("policy", F.lit(policy))
     fifo = F.col("policy") == FIFO
-    o1 = F.when(fifo, F.col("first_seq")).otherwise(F.col("freq"))
-    o2 = F.when(fifo, F.lit(None).cast("bigint")).otherwise(F.col("last_access"))
-    ranked = e.withColumn("_o1", o1).withColumn("_o2", o2)
-    order = [F.col("_o1").desc_nulls_last(), F.col("_o2").desc_nulls_last(),
+    part = F.when(fifo, F.shiftright("first_seq", 16)).otherwise(F.coalesce("freq", F.lit(0)))
+    entries = cut_lineage(e.withColumn("_part", part))
+    through = (Window.partitionBy("workload").orderBy(F.col("_part").desc())
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    parts = (entries.groupBy("workload", "_part").agg(F.sum("size_bytes").alias("_bytes"))
+             .withColumn("_through", F.sum("_bytes").over(through))
+             .withColumn("_before", F.col("_through") - F.col("_bytes")).drop("_bytes"))
+    placed = entries.join(parts, ["workload", "_part"])
+    whole = F.coalesce(_fits(F.col("_through")), F.lit(False))
+    cut = ~whole & F.coalesce(_fits(F.col("_before")), F.lit(False))
+    order = [F.when(fifo, F.col("first_seq")).otherwise(F.col("last_access")).desc_nulls_last(),
              F.col("item_key").asc_nulls_last()]
-    out = running_total(ranked, ["workload"], order, F.col("size_bytes"), "_cum", num_ranges)
-    return out.withColumn("retained", F.coalesce(_fits("_cum"), F.lit(False))).drop("_o1", "_o2")
+    ordered = running_total(placed.where(cut), ["workload"], order, F.col("size_bytes"), "_sum", num_ranges)
+    ordered = ordered.withColumn("retained", _fits(F.col("_before") + F.col("_sum"))).drop("_sum")
+    return (placed.where(~cut).withColumn("retained", whole).unionByName(ordered)
+            .drop("_part", "_through", "_before"))
 
 
 def store_contents(retained: DataFrame, writes: DataFrame) -> DataFrame:

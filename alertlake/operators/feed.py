@@ -195,6 +195,18 @@ def new_events(first: DataFrame, stored_ids: DataFrame) -> DataFrame:
     return first.join(stored, first["id"].eqNullSafe(stored["_stored_id"]), "left_anti")
 
 
+def events_never_seen(valid: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first of the ``valid`` sightings of each id that was never seen before them.
+
+    ``seen`` has for each of their ids ``times_seen``, the sightings so far with these.
+    """
+    now = valid.groupBy("id").agg(F.count(F.lit(1)).alias("_now")).withColumnRenamed("id", "_id")
+    new = (now.join(seen, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_now") == F.col("times_seen")))
+           .select("_id"))
+    first = first_sighting(valid)
+    return first.join(new, first["id"].eqNullSafe(new["_id"]), "left_semi")
+
+
 def cycle_totals(outcomes: DataFrame) -> DataFrame:
     """Alerts fetched per (cycle, sector), plus one total row per cycle.
 

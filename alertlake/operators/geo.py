@@ -58,25 +58,41 @@ def assign_sector(incidents: DataFrame, sectors: DataFrame,
     point, or null.
 
     Each grid cell lists the sectors that overlap it, lowest order first; an event
-    looks up its own cell and takes the first sector that contains its point.
+    looks up its own cell and takes the first sector that contains its point.  Large
+    sectors have a grid of larger cells, each eight times as wide as the next smaller, so
+    that no sector overlaps more than 81 cells.
     """
-    def cells(low: str, high: str) -> Column:
-        return F.sequence(grid_cell(F.col(low), cell_deg), grid_cell(F.col(high), cell_deg))
-
     bounds = ["tile_order", "sector", "lon_left", "lon_right", "lat_bottom", "lat_top"]
-    by_cell = (sectors.select(*bounds, F.explode(cells("lon_left", "lon_right")).alias("_cx"))
-               .select("_cx", *bounds, F.explode(cells("lat_bottom", "lat_top")).alias("_cy"))
-               .groupBy("_cx", "_cy")
-               .agg(F.array_sort(F.collect_list(F.struct(*bounds))).alias("_near")))
-    first = F.get(F.filter("_near", lambda s: in_rectangle(
-        F.col("lon"), F.col("lat"), s["lon_left"], s["lon_right"], s["lat_bottom"],
-        s["lat_top"])), F.lit(0))
-    return (incidents.withColumn("_cx", grid_cell(F.col("lon"), cell_deg))
-            .withColumn("_cy", grid_cell(F.col("lat"), cell_deg))
-            .join(by_cell, ["_cx", "_cy"], "left").withColumn("_first", first)
+    width = F.greatest(F.col("lon_right") - F.col("lon_left"), F.col("lat_top") - F.col("lat_bottom"))
+    size = F.greatest(F.lit(0), F.floor(F.log(8.0, width / cell_deg))).cast("int")
+    sized = sectors.select(*bounds, size.alias("_size"))
+    # The whole globe is within the fifth size, so few grids are in use.
+    sizes = sorted({0} | {r["_size"] for r in sized.select("_size").distinct().collect()})
+
+    tagged, found = incidents, []
+    for n in sizes:
+        cell = cell_deg * 8 ** n
+
+        def cells(low: str, high: str) -> Column:
+            return F.sequence(grid_cell(F.col(low), cell), grid_cell(F.col(high), cell))
+
+        by_cell = (sized.where(F.col("_size") == n)
+                   .select(*bounds, F.explode(cells("lon_left", "lon_right")).alias("_cx"))
+                   .select("_cx", *bounds, F.explode(cells("lat_bottom", "lat_top")).alias("_cy"))
+                   .groupBy("_cx", "_cy")
+                   .agg(F.array_sort(F.collect_list(F.struct(*bounds))).alias("_near")))
+        first = F.get(F.filter("_near", lambda s: in_rectangle(
+            F.col("lon"), F.col("lat"), s["lon_left"], s["lon_right"], s["lat_bottom"],
+            s["lat_top"])), F.lit(0))
+        tagged = (tagged.withColumn("_cx", grid_cell(F.col("lon"), cell))
+                  .withColumn("_cy", grid_cell(F.col("lat"), cell))
+                  .join(by_cell, ["_cx", "_cy"], "left").withColumn(f"_first_{n}", first)
+                  .drop("_cx", "_cy", "_near"))
+        found.append(f"_first_{n}")
+    return (tagged.withColumn("_first", F.array_min(F.array(*found)))
             .withColumn("sector_tile", F.col("_first.tile_order"))
             .withColumn("sector", F.col("_first.sector"))
-            .drop("_cx", "_cy", "_near", "_first"))
+            .drop("_first", *found))
 
 
 def sector_type_counts(tagged: DataFrame) -> DataFrame:

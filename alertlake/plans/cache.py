@@ -10,7 +10,7 @@ from alertlake.operators import requests as rq
 from alertlake.operators.replay import replay_policies
 from alertlake.session import fresh_path
 from alertlake.sources.schemas import ENTRIES
-from alertlake.sources.store import VersionedTable
+from alertlake.sources.store import ChangeTable, VersionedTable
 from alertlake.sources.tables import Tables
 
 
@@ -28,11 +28,13 @@ def reject_oversize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, root: str, snapshot_root: str | None = None) -> DataFrame:
-    """Compact the put log and publish it as the current entries snapshot."""
+    """Bring the table of current entries at ``snapshot_root`` (a new one if none is given)
+    up to date with the put log: only puts logged since the last run are compacted."""
     t = Tables(spark, root)
-    entries = cache.upsert_latest(t.writes, t.budgets)
-    target = VersionedTable(spark, snapshot_root or fresh_path(spark, "entries"))
-    return target.publish(entries, schema=ENTRIES + ", puts BIGINT")
+    table = ChangeTable(spark, snapshot_root or fresh_path(spark, "entries"),
+                        ENTRIES + ", puts BIGINT", ["workload", "item_key"])
+    table.write(cache.merge_puts(t.writes, t.budgets, table.read()), table.next_batch())
+    return table.read()
 
 
 def retain_newest(spark: SparkSession, root: str, workload: str = "uniform") -> DataFrame:

@@ -38,6 +38,10 @@ def staged_alerts(responses: DataFrame) -> DataFrame:
     return _write(feed.landed_alerts(responses), fresh_path(responses.sparkSession, "landed-alerts"))
 
 
+def staging_path(out_root: str, batch_id: int) -> str:
+    return f"{out_root.rstrip('/')}/sightings/batch_id={int(batch_id)}"
+
+
 def ingest_landing(responses: DataFrame, store: EventStore, out_root: str,
                    batch_id: int) -> IngestResult:
     """Ingest one landing of responses as batch ``batch_id`` of ``store``.
@@ -50,14 +54,20 @@ def ingest_landing(responses: DataFrame, store: EventStore, out_root: str,
     the same batch again rewrites the same rows, and a later batch over the
     same landing appends nothing.
     """
+    landed = _write(feed.landed_alerts(responses), staging_path(out_root, batch_id))
+    first = feed.first_sighting(feed.valid_sightings(feed.sightings(landed)))
+    new = feed.new_events(first, store.read(before_batch=batch_id).select("id"))
+    return record_landing(landed, new, store, out_root, batch_id)
+
+
+def record_landing(landed: DataFrame, new: DataFrame, store: EventStore, out_root: str,
+                   batch_id: int) -> IngestResult:
+    """Append the ``new`` sightings among the ``landed`` alerts and write the reports."""
     out = out_root.rstrip("/")
     part = f"batch_id={int(batch_id)}"
-    landed = _write(feed.landed_alerts(responses), f"{out}/sightings/{part}")
     outcomes = _write(feed.response_outcomes(landed), f"{out}/outcomes/{part}")
     sights = feed.sightings(landed)
     quarantine = _write(feed.rejected_alerts(sights), f"{out}/quarantine/{part}")
-    first = feed.first_sighting(feed.valid_sightings(sights))
-    new = feed.new_events(first, store.read(before_batch=batch_id).select("id"))
     appended = store.append(feed.to_incident(new), batch_id)
     totals = _write(feed.cycle_totals(outcomes), f"{out}/cycle_totals/{part}")
     inserts = _write(feed.insert_outcomes(outcomes, sights, appended),

@@ -44,6 +44,37 @@ def load_json_landing(spark: SparkSession, landing: str, table: str, quarantine:
     return spark.read.schema(RESPONSES).parquet(table)
 
 
+# A document as the database exports it: ids and times are wrapped in objects.
+DUMPED_EVENT = (
+    "id STRING, event_type STRING, subtype STRING, street STRING, city STRING, "
+    "location STRUCT<type: STRING, coordinates: ARRAY<DOUBLE>>, "
+    "timestamp STRUCT<`$date`: STRING>, raw_data VARIANT")
+
+
+def load_store_dump(spark: SparkSession, dump: str, table: str) -> DataFrame:
+    """Add the events in a dump of the document database, one JSON document a line, to the
+    typed table at ``table`` and return the table.
+
+    Events whose id the table has already, or no id if it has one without, add nothing, so
+    a dump can be loaded again after a failure.  The database's own ``_id`` is left out.
+    """
+    J.allow_repeated_members(spark)
+    point = F.col("location.coordinates")
+    events = spark.read.schema(DUMPED_EVENT).json(dump, mode="FAILFAST").select(
+        "id", "event_type", "subtype", "street", "city", "location",
+        F.col("timestamp").getField("$date").cast("timestamp").alias("timestamp"),
+        F.to_json("raw_data").alias("raw_data"),
+        F.get(point, F.lit(0)).alias("lon"), F.get(point, F.lit(1)).alias("lat"))
+    try:
+        stored = spark.read.schema(events.schema).parquet(table).select(F.col("id").alias("_stored"))
+        events = events.join(stored, F.col("id").eqNullSafe(F.col("_stored")), "left_anti")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    events.write.mode("append").parquet(table)
+    return spark.read.schema(events.schema).parquet(table)
+
+
 def read_landing(spark: SparkSession, path: str, schema: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema).format("parquet")

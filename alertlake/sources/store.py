@@ -11,17 +11,22 @@ with another checkpoint, whose batches would start at 0 again, is refused.
 ``VersionedTable`` writes every snapshot to a new folder and then adds a small
 pointer file; readers follow the newest pointer, so they never see a half
 written snapshot, nor none.  Older versions stay for readers still using them.
+
+``ChangeTable`` keeps rows by key and stores only those that changed, so that an
+update costs as much as it changes.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from alertlake.sources.schemas import INCIDENT_COLUMNS, INCIDENTS
 
@@ -140,3 +145,69 @@ class VersionedTable:
         (self.spark.createDataFrame([(pointer,)], "value STRING").coalesce(1)
          .write.mode("append").text(f"{self.root}/{POINTER}"))
         return written
+
+
+class ChangeTable:
+    """Rows by key, written as numbered batches of the rows that changed.
+
+    ``fold`` batches share a folder, and each folder but the first starts with the whole
+    state before it, under the number of the batch before.  So one folder holds the current
+    rows, and neither readers nor writers read more files the longer the table is kept.
+    Older folders serve readers that began with them, and may be deleted.
+
+    Batches are numbered from 0 without gaps.  Writing one again replaces it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str | StructType,
+                 keys: Sequence[str], fold: int = 32):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.keys = list(keys)
+        self.fold = fold
+
+    def _batches(self) -> dict[int, set[int]]:
+        """The batch numbers in each folder, from the names of the files alone."""
+        try:
+            files = self.spark.read.schema(self.schema).parquet(self.root).inputFiles()
+        except AnalysisException as error:
+            if not _missing(error):
+                raise
+            return {}
+        found: dict[int, set[int]] = {}
+        for file in files:
+            group, batch = re.search(r"group=(\d+)/batch_id=(\d+)/[^/]*$", file).groups()
+            found.setdefault(int(group), set()).add(int(batch))
+        return found
+
+    def next_batch(self) -> int:
+        return max((max(held) for held in self._batches().values()), default=-1) + 1
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the new rows of the keys that changed, at most one for each key."""
+        group = batch_id // self.fold
+        if group and batch_id % self.fold == 0:
+            self._put(self._current(group - 1), group, batch_id - 1)
+        self._put(changes, group, batch_id)
+
+    def _put(self, rows: DataFrame, group: int, batch_id: int) -> None:
+        (rows.select(*self.schema.names).write.mode("overwrite")
+         .parquet(f"{self.root}/group={group}/batch_id={batch_id}"))
+
+    def _current(self, group: int) -> DataFrame:
+        rows = (self.spark.read.schema(StructType([*self.schema.fields]).add("batch_id", "long"))
+                .parquet(f"{self.root}/group={group}"))
+        newest = Window.partitionBy(*self.keys).orderBy(F.col("batch_id").desc())
+        return (rows.withColumn("_newest", F.row_number().over(newest)).where("_newest = 1")
+                .select(*self.schema.names))
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        # A folder counts once it has its own first batch: then the state before it is whole.
+        ready = {g: held for g, held in self._batches().items() if g * self.fold in held}
+        if not ready:
+            return self.spark.createDataFrame([], self.schema)
+        group = max(ready)
+        if len(ready[group]) == 1:  # no key is there twice
+            return self.spark.read.schema(self.schema).parquet(f"{self.root}/group={group}")
+        return self._current(group)

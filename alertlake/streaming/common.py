@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from alertlake.sources.store import ChangeTable
+
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
 
 
@@ -22,21 +23,15 @@ def run(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def write_changes(path: str):
-    """foreachBatch sink: append the rows updated in a micro-batch to a
-    change table partitioned by batch id (a replayed batch overwrites its own
-    partition)."""
+def write_changes(path: str, keys: Sequence[str]):
+    """foreachBatch sink: add the rows updated in a micro-batch to the change table at
+    ``path`` (a replayed batch replaces its own rows)."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
+        ChangeTable(batch.sparkSession, path, batch.schema, keys).write(batch, batch_id)
     return sink
 
 
 def latest_values(spark: SparkSession, path: str, schema: str,
                   keys: Sequence[str]) -> DataFrame:
-    """Current value of every key in a change table: its row of the last batch."""
-    changes = spark.read.schema(schema + ", batch_id BIGINT").parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return (changes.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-            .drop("_r", "batch_id"))
+    """Current value of every key in a change table."""
+    return ChangeTable(spark, path, schema, keys).read()

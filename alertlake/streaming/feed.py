@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from alertlake.operators import feed
-from alertlake.plans.feed import ingest_landing
-from alertlake.sources.landing import response_stream
+from alertlake.plans.feed import record_landing, staging_path
+from alertlake.sources.landing import read_landing, response_stream
+from alertlake.sources.schemas import INCIDENTS
 from alertlake.sources.store import EventStore
 from alertlake.streaming.common import run, with_trigger, write_changes
 
@@ -20,16 +21,30 @@ def ingest_stream(spark: SparkSession, landing: str, store: EventStore, out_root
     """Ingest every micro-batch of landed responses into ``store``.
 
     Each micro-batch runs the batch ingestion with the micro-batch id as the
-    store batch: new ids are checked against everything stored before it, so
-    the store itself is the record of seen ids, and a micro-batch replayed
-    after a crash rewrites its own batch folder instead of appending twice.
+    store batch, so one that is replayed after a crash rewrites its own batch
+    folder instead of appending twice.
+
+    The checkpointed state counts how often each id was seen, and the first micro-batch
+    counts the ids of the store's base as well.  An id is new if its count is that of the
+    micro-batch alone.  So no micro-batch reads the stored ids, however many there are.
     """
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        ingest_landing(batch, store, out_root, batch_id)
+        path = staging_path(out_root, batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        staged = batch.sparkSession.read.schema(batch.schema).parquet(path)
+        landed = staged.where("times_seen IS NULL").drop("times_seen")
+        seen = staged.where("times_seen IS NOT NULL").select("id", "times_seen")
+        new = feed.events_never_seen(feed.valid_sightings(feed.sightings(landed)), seen)
+        record_landing(landed, new, store, out_root, batch_id)
 
     store.claim(checkpoint)
-    stream = response_stream(spark, landing, max_files_per_trigger)
-    writer = (stream.writeStream.foreachBatch(ingest)
+    landed = feed.landed_alerts(response_stream(spark, landing, max_files_per_trigger))
+    ids = feed.valid_sightings(feed.sightings(landed)).select("id")
+    for path in store.base_paths:
+        ids = ids.union(read_landing(spark, path, INCIDENTS).select("id"))
+    seen = ids.groupBy("id").agg(F.count(F.lit(1)).alias("times_seen"))
+    writer = (landed.unionByName(seen, allowMissingColumns=True)
+              .writeStream.outputMode("update").foreachBatch(ingest)
               .option("checkpointLocation", checkpoint))
     return run(with_trigger(writer, trigger).start(), wait)
 
@@ -64,7 +79,8 @@ def outcome_counts_stream(spark: SparkSession, landing: str, changes_path: str,
     updated by each trigger are written to ``changes_path``."""
     counts = (_distinct_outcomes(response_stream(spark, landing, max_files_per_trigger))
               .groupBy("tile_order", "outcome").agg(F.count(F.lit(1)).alias("responses")))
-    writer = (counts.writeStream.outputMode("update").foreachBatch(write_changes(changes_path))
+    writer = (counts.writeStream.outputMode("update")
+              .foreachBatch(write_changes(changes_path, ["tile_order", "outcome"]))
               .option("checkpointLocation", checkpoint))
     return run(with_trigger(writer, trigger).start(), wait)
 
@@ -83,6 +99,7 @@ def fetch_totals_stream(spark: SparkSession, landing: str, changes_path: str,
     both = outcomes.select("fetched_at", F.explode(levels).alias("tile_order"), "alerts")
     totals = both.groupBy("fetched_at", "tile_order").agg(
         F.sum("alerts").cast("bigint").alias("fetched"))
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes(changes_path))
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(write_changes(changes_path, feed.RESPONSE_KEY))
               .option("checkpointLocation", checkpoint))
     return run(with_trigger(writer, trigger).start(), wait)

@@ -23,7 +23,8 @@ def hit_rate_stream(spark: SparkSession, landing: str, changes_path: str, checkp
               .agg(F.count(F.lit(1)).alias("total"),
                    F.count_if(F.coalesce(F.col("hit"), F.lit(False))).alias("hits"))
               .withColumn("hit_pct", F.try_divide(F.col("hits") * 100.0, F.col("total"))))
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write_changes(changes_path))
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(write_changes(changes_path, ["workload"]))
               .option("checkpointLocation", checkpoint))
     return run(with_trigger(writer, trigger).start(), wait)
 
@@ -37,7 +38,8 @@ def key_frequency_stream(spark: SparkSession, landing: str, changes_path: str,
             .dropDuplicates(["request_id"]).where(F.col("item_key").isNotNull()))
     freq = (reqs.groupBy("workload", "item_key")
             .agg(F.count(F.lit(1)).alias("freq"), F.max("request_id").alias("last_access")))
-    writer = (freq.writeStream.outputMode("update").foreachBatch(write_changes(changes_path))
+    writer = (freq.writeStream.outputMode("update")
+              .foreachBatch(write_changes(changes_path, ["workload", "item_key"]))
               .option("checkpointLocation", checkpoint))
     return run(with_trigger(writer, trigger).start(), wait)
 
