@@ -209,5 +209,6 @@ class ChangeTable:
             return self.spark.createDataFrame([], self.schema)
         group = max(ready)
         if len(ready[group]) == 1:  # no key is there twice
-            return self.spark.read.schema(self.schema).parquet(f"{self.root}/group={group}")
+            return (self.spark.read.schema(self.schema).parquet(f"{self.root}/group={group}")
+                    .select(*self.schema.names))
         return self._current(group)

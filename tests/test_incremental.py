@@ -29,7 +29,7 @@ def test_change_table_folds_its_batches(spark, tmp_path):
             table.write(spark.createDataFrame(list(changes.items()), "k STRING, v INT"), n)
         want |= changes
         assert {r.k: r.v for r in table.read().collect()} == want
-        assert table.next_batch() == n + 1
+        assert table.next_batch() == n + 1 and table.read().columns == ["k", "v"]
     assert all("group=3" in file for file in table.read().inputFiles())
 
 
